@@ -51,6 +51,25 @@ def measure(c: Column) -> Column:
     return F.coalesce(nan_to_null(c), F.lit(0.0))
 
 
+# PnL is summed in integer millionths: exact, so sums, running totals and
+# comparisons with earlier peaks come out the same in any order of addition.
+MICROS = 1_000_000.0
+
+
+def to_micros(c: Column) -> Column:
+    """A PnL value as integer millionths (null stays null)."""
+    return F.rint(c * F.lit(MICROS)).cast("bigint")
+
+
+def from_micros(c: Column) -> Column:
+    return c.cast("double") / F.lit(MICROS)
+
+
+def exact_sum(c: Column) -> Column:
+    """Aggregate: the sum of a PnL column in exact integer arithmetic, as a double (null if no values)."""
+    return from_micros(F.sum(to_micros(c)))
+
+
 def round_half_even(c: Column, digits: int = 0) -> Column:
     """Scale, round half to even, unscale; ``+ 0.0`` turns -0.0 into 0.0.
 

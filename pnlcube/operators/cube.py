@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pnlcube.functions.columns import PARAM_NAMES, col, label_sort_key, label_text, null_safe_in
+from pnlcube.functions.columns import PARAM_NAMES, col, exact_sum, label_sort_key, label_text, null_safe_in
 from pnlcube.session import bounded_broadcast
 from pnlcube.sources.calendar import calendar_column_key, calendar_lookup
 
@@ -57,7 +57,7 @@ def _unpivot_measures(grouped: DataFrame, keys: list[str], measures: list[str])
 
 def sum_measures(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
     """Group by ``keys``; per measure column one row with the sum of its non-null values (0 if none)."""
-    grouped = rows.groupBy(*keys).agg(*[F.coalesce(F.sum(m.lower()), F.lit(0.0)).alias(f"_s_{m}") for m in measures])
+    grouped = rows.groupBy(*keys).agg(*[F.coalesce(exact_sum(F.col(m.lower())), F.lit(0.0)).alias(f"_s_{m}") for m in measures])
     return _unpivot_measures(grouped, keys, measures)
 
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pnlcube.functions.columns import round_half_even
+from pnlcube.functions.columns import exact_sum, from_micros, round_half_even, to_micros
 
 
 def series_window(keys: list[str], order: list[Column]):
@@ -40,12 +40,14 @@ def high_curve(df: DataFrame, keys: list[str], order: list[Column], p: str = "p"
     o = series_window(keys, order)
     run = o.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = o.rowsBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("position", F.row_number().over(o)).withColumn("equity", F.sum(p).over(run))
-    df = df.withColumn("_prev_peak", F.max("equity").over(before))
-    df = df.withColumn("is_high", F.coalesce(F.col("equity") > F.col("_prev_peak"), F.lit(True)))
+    df = df.withColumn("position", F.row_number().over(o)).withColumn("_eq", F.sum(to_micros(F.col(p))).over(run))
+    df = df.withColumn("_prev_peak", F.max("_eq").over(before))
+    df = df.withColumn("is_high", F.coalesce(F.col("_eq") > F.col("_prev_peak"), F.lit(True)))
     df = (
-        df.withColumn("peak", F.greatest("equity", "_prev_peak"))
-        .withColumn("drawdown", F.col("peak") - F.col("equity"))
+        df.withColumn("_peak", F.greatest("_eq", "_prev_peak"))
+        .withColumn("equity", from_micros(F.col("_eq")))
+        .withColumn("peak", from_micros(F.col("_peak")))
+        .withColumn("drawdown", from_micros(F.col("_peak") - F.col("_eq")))
         .withColumn("_last_high", F.max(F.when(F.col("is_high"), F.col("position"))).over(run))
         .withColumn("_next_high", F.lead("is_high").over(o))
     )
@@ -54,7 +56,7 @@ def high_curve(df: DataFrame, keys: list[str], order: list[Column], p: str = "p"
         .withColumn("run_last", ~F.col("is_high") & F.coalesce(F.col("_next_high"), F.lit(True)))
         .withColumn("next_is_high", F.coalesce(F.col("_next_high"), F.lit(False)))
         .withColumn("position", F.col("position").cast("bigint"))
-        .drop("_prev_peak", "_last_high", "_next_high")
+        .drop("_eq", "_peak", "_prev_peak", "_last_high", "_next_high")
     )
 
 
@@ -66,8 +68,8 @@ def sweep_metric_aggs(p: str = "p") -> list[Column]:
     n = F.count(F.lit(1))
     return [
         n.alias("n"),
-        F.sum(pc).alias("mtm"),
-        (F.sum(pc) / n).alias("avg_pnl"),
+        exact_sum(pc).alias("mtm"),
+        (exact_sum(pc) / n).alias("avg_pnl"),
         F.stddev_pop(pc).alias("std_dev"),
         (F.lit(100.0) * wins / n).alias("win_rate"),
         F.try_divide(wins.cast("double"), losses.cast("double")).alias("win_loss_ratio"),
@@ -112,9 +114,11 @@ def strategy_curve(df: DataFrame, keys: list[str], order: list[Column], pnl: str
     df = (
         df.withColumn("position", F.row_number().over(o).cast("bigint"))
         .withColumn("is_win", F.coalesce(F.col(pnl) > 0, F.lit(False)))
-        .withColumn("equity", F.when(has, F.sum(pnl).over(run)))
+        .withColumn("_eq", F.when(has, F.sum(to_micros(F.col(pnl))).over(run)))
     )
-    df = df.withColumn("peak", F.when(has, F.max("equity").over(run)))
+    df = df.withColumn("peak", F.when(has, from_micros(F.max("_eq").over(run)))).withColumn(
+        "equity", from_micros(F.col("_eq"))
+    ).drop("_eq")
     df = df.withColumn("_last_loss", F.max(F.when(~F.col("is_win"), F.col("position"))).over(run)).withColumn(
         "_last_win", F.max(F.when(F.col("is_win"), F.col("position"))).over(run)
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pnlcube.functions.columns import col, label_sort_key, label_text, round_half_even
+from pnlcube.functions.columns import col, exact_sum, label_sort_key, label_text, round_half_even
 
 # Largest number of column labels a wide matrix may have.
 MAX_WIDE_COLUMNS = 10_000
@@ -72,7 +72,7 @@ def dense_cells(
 
 def sum_matrix(rows: DataFrame, group_cols: list[str], row_axis: str, col_axis: str, value: str = "points") -> DataFrame:
     """Cells = sum of ``value`` rounded to 0 decimals half to even (0 when absent), with positions."""
-    cells = dense_cells(rows, group_cols, row_axis, col_axis, {"value": F.coalesce(F.sum(col(value)), F.lit(0.0))})
+    cells = dense_cells(rows, group_cols, row_axis, col_axis, {"value": F.coalesce(exact_sum(col(value)), F.lit(0.0))})
     return cells.withColumn("value", round_half_even(F.col("value"), 0))
 
 
@@ -86,7 +86,7 @@ def with_totals(cells: DataFrame, group_cols: list[str]) -> DataFrame:
     keys = [*group_cols, "row_value", "col_value"]
     sets = [keys, [*group_cols, "row_value"], [*group_cols, "col_value"], list(group_cols)]
     agg = base.groupingSets(sets, *keys).agg(
-        F.sum("value").alias("value"),
+        exact_sum(F.col("value")).alias("value"),
         F.grouping("row_value").alias("_gr"),
         F.grouping("col_value").alias("_gc"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlcube.functions.columns import col, label_sort_key, label_text, round_half_even
+from pnlcube.functions.columns import col, exact_sum, label_sort_key, label_text, round_half_even
 from pnlcube.operators import cube as C
 from pnlcube.operators import matrix as M
 from pnlcube.operators.quantiles import approx_quartiles, exact_quartiles
@@ -227,7 +227,7 @@ def dimension_values(spark: SparkSession, root: str, cube_path: str | None = Non
 def weekday_dte_heatmap(spark: SparkSession, root: str, cube_path: str | None = None) -> DataFrame:
     """Total PnL per code by weekday and days to expiry, every weekday paired with every dte of the code."""
     kept = C.slice_cube(_cube(spark, root, cube_path), {"pl_basis": ["Total.PNL"]})
-    cells = M.dense_cells(kept, ["code"], "day", "dte", {"value": F.sum("points")}, positions=False)
+    cells = M.dense_cells(kept, ["code"], "day", "dte", {"value": exact_sum(F.col("points"))}, positions=False)
     return cells.select(
         "code",
         F.col("row_value").alias("day"),
@@ -244,7 +244,7 @@ def instrument_year_heatmap(spark: SparkSession, root: str, cube_path: str | Non
         ["_all"],
         "instrument",
         "year",
-        {"value": F.sum("points"), "codes": F.count_distinct("code")},
+        {"value": exact_sum(F.col("points")), "codes": F.count_distinct("code")},
         fill={"value": 0.0, "codes": 0},
         positions=False,
     )
@@ -296,14 +296,14 @@ def cube_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     measures = ["CE_PNL", "PE_PNL", "Hedge_PNL", "Total_PNL"]
     raw = kept.groupBy("instrument", "code").agg(
         F.count(F.lit(1)).alias("kept_rows"),
-        *[F.coalesce(F.sum(m.lower()), F.lit(0.0)).alias(f"_s_{m}") for m in measures],
+        *[F.coalesce(exact_sum(F.col(m.lower())), F.lit(0.0)).alias(f"_s_{m}") for m in measures],
     )
     stacked = F.explode(F.array(*[F.struct(F.lit(C.pl_basis_name(m)).alias("pl_basis"), F.col(f"_s_{m}").alias("raw_points")) for m in measures]))
     raw_long = raw.select("instrument", "code", "kept_rows", stacked.alias("_u")).select(
         "instrument", "code", "_u.pl_basis", "_u.raw_points", "kept_rows"
     )
     built = C.build_intraday_cube(ing.rows, ing.quarantine, read_table(spark, root, "expiry_calendar")).cube
-    cube_tot = built.groupBy("instrument", "code", "pl_basis").agg(F.sum("points").alias("cube_points"))
+    cube_tot = built.groupBy("instrument", "code", "pl_basis").agg(exact_sum(F.col("points")).alias("cube_points"))
     out = raw_long.join(cube_tot, ["instrument", "code", "pl_basis"], "full")
     return out.select(
         "instrument",

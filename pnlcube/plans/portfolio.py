@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pnlcube.functions.columns import exact_sum
 from pnlcube.operators import curves as K
 from pnlcube.operators.matrix import MAX_WIDE_COLUMNS
 from pnlcube.operators.scan import running_curve
@@ -70,7 +71,7 @@ def monthly_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Each series' PnL per calendar month (``yyyy-MM``), unrounded."""
     rows = strategy_ingest(spark, root)
     return rows.groupBy("label", F.date_format("ts", "yyyy-MM").alias("month")).agg(
-        F.coalesce(F.sum("pnl"), F.lit(0.0)).alias("pnl")
+        F.coalesce(exact_sum(F.col("pnl")), F.lit(0.0)).alias("pnl")
     )
 
 
@@ -105,10 +106,10 @@ def monthly_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Series × month matrix (gaps as 0) plus a ``Combined Total`` row per month; months in order."""
     rows = strategy_ingest(spark, root)
     monthly = rows.groupBy("label", F.date_format("ts", "yyyy-MM").alias("month")).agg(
-        F.coalesce(F.sum("pnl"), F.lit(0.0)).alias("pnl")
+        F.coalesce(exact_sum(F.col("pnl")), F.lit(0.0)).alias("pnl")
     )
     dense = _align(monthly, "month", _labels(rows), 0.0).withColumn("is_total", F.lit(False))
-    total = monthly.groupBy("month").agg(F.sum("pnl").alias("pnl")).select(
+    total = monthly.groupBy("month").agg(exact_sum(F.col("pnl")).alias("pnl")).select(
         F.lit(COMBINED_LABEL).alias("label"), "month", F.lit(True).alias("is_total"), "pnl"
     )
     out = dense.select("label", "month", "is_total", "pnl").unionByName(total)
@@ -122,13 +123,13 @@ def monthly_matrix(spark: SparkSession, root: str) -> DataFrame:
 def aligned_series(spark: SparkSession, root: str) -> DataFrame:
     """Every series on the union of all timestamps; null where a series has no line (or only nulls)."""
     rows = strategy_ingest(spark, root)
-    cells = rows.groupBy("ts", "label").agg(F.sum("pnl").alias("pnl"))
+    cells = rows.groupBy("ts", "label").agg(exact_sum(F.col("pnl")).alias("pnl"))
     return _align(cells, "ts", _labels(rows), None).select("ts", "label", "pnl")
 
 
 def portfolio_rows(rows: DataFrame) -> DataFrame:
     """One row per timestamp: the sum of every series' non-null PnL there (0 if none)."""
-    return rows.groupBy("ts").agg(F.coalesce(F.sum("pnl"), F.lit(0.0)).alias("pnl"))
+    return rows.groupBy("ts").agg(F.coalesce(exact_sum(F.col("pnl")), F.lit(0.0)).alias("pnl"))
 
 
 def portfolio_curve_of(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pnlcube.functions.columns import label_sort_key, label_text, nan_to_null, null_safe_in, round_half_even
+from pnlcube.functions.columns import exact_sum, label_sort_key, label_text, nan_to_null, null_safe_in, round_half_even
 from pnlcube.functions.names import store_keys
 from pnlcube.operators import matrix as M
 from pnlcube.plans.cube_reports import write_report
@@ -134,7 +134,7 @@ def store_report(spark: SparkSession, root: str, selection: dict | None = None,
     """Per code: start-time by end-time matrix of summed points under a selection, with grand totals, written out."""
     out_dir = out_dir or new_output_dir(spark, "store_report")
     rows, _ = select_store(spark, root, selection)
-    cells = M.dense_cells(rows, ["code"], "start_time", "end_time", {"value": F.coalesce(F.sum("points"), F.lit(0.0))})
+    cells = M.dense_cells(rows, ["code"], "start_time", "end_time", {"value": F.coalesce(exact_sum(F.col("points")), F.lit(0.0))})
     cells = cells.withColumn("value", round_half_even(F.col("value"), 0))
     report = M.with_totals(cells, ["code"]).select("code", "row_value", "col_value", "is_row_total", "is_col_total", "value")
     dims = ["instrument", "year", "day", "dte", "dte_range", "pl_basis", "sl", "tp_pct"]

@@ -15,7 +15,17 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pnlcube.functions.columns import PARAM_NAMES, col, measure, nan_to_null, null_safe_in, round_half_even
+from pnlcube.functions.columns import (
+    PARAM_NAMES,
+    col,
+    exact_sum,
+    from_micros,
+    measure,
+    nan_to_null,
+    null_safe_in,
+    round_half_even,
+    to_micros,
+)
 from pnlcube.operators import curves as K
 from pnlcube.operators.matrix import dense_cells
 from pnlcube.operators.scan import running_curve
@@ -94,7 +104,7 @@ def metric_heatmaps(spark: SparkSession, root: str) -> DataFrame:
         "start_time",
         "end_time",
         {
-            "mtm_sum": F.sum("mtm"),
+            "mtm_sum": exact_sum(F.col("mtm")),
             "avg_pnl": F.avg("avg_pnl"),
             "std_dev": F.avg("std_dev"),
             "win_rate": F.avg("win_rate"),
@@ -171,7 +181,7 @@ def yearly_sweep_metrics(spark: SparkSession, root: str) -> DataFrame:
     curve = K.high_curve(rows, keys, _order(), "p")
     out = curve.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("p").alias("mtm"),
+        exact_sum(F.col("p")).alias("mtm"),
         (F.lit(100.0) * F.count_if(F.col("p") > 0) / F.count(F.lit(1))).alias("win_rate"),
         F.coalesce(F.max("drawdown"), F.lit(0.0)).alias("max_dd"),
     )
@@ -183,7 +193,7 @@ def yearly_sweep_metrics(spark: SparkSession, root: str) -> DataFrame:
 def _series_totals(spark: SparkSession, root: str) -> DataFrame:
     return _all_rows_p(spark, root).groupBy(*SERIES_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("p").alias("mtm"),
+        exact_sum(F.col("p")).alias("mtm"),
         (F.lit(100.0) * F.count_if(F.col("p") > 0) / F.count(F.lit(1))).alias("win_rate"),
     )
 
@@ -208,7 +218,7 @@ def monthly_parameter_returns(spark: SparkSession, root: str) -> DataFrame:
     """PnL and row count of every parameter set per calendar month."""
     rows = sweep_rows(spark, root)
     return rows.groupBy(*SERIES_KEYS, F.date_format("trade_date", "yyyy-MM").alias("month")).agg(
-        F.coalesce(F.sum("total_pnl"), F.lit(0.0)).alias("pnl"),
+        F.coalesce(exact_sum(F.col("total_pnl")), F.lit(0.0)).alias("pnl"),
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -276,7 +286,7 @@ def parameter_set_portfolio(spark: SparkSession, root: str, selection: dict | No
     cond = F.lit(True)
     for k, v in sel.items():
         cond = cond & null_safe_in(col(k), list(v))
-    daily = rows.where(cond).groupBy("trade_date").agg(F.sum("p").alias("pnl"))
+    daily = rows.where(cond).groupBy("trade_date").agg(exact_sum(F.col("p")).alias("pnl"))
     return _portfolio(daily, [])
 
 
@@ -286,6 +296,8 @@ def best_sets_portfolio(spark: SparkSession, root: str) -> DataFrame:
     best = totals.withColumn("_r", F.row_number().over(_rank_window())).where(F.col("_r") == 1).select(*SERIES_KEYS)
     rows = _all_rows_p(spark, root)
     chosen = rows.join(best, [rows[k].eqNullSafe(best[k]) for k in SERIES_KEYS], "left_semi")
-    per_series = chosen.groupBy("trade_date", *SERIES_KEYS).agg(F.sum("p").alias("p"))
-    daily = per_series.groupBy("trade_date").agg(F.sum("p").alias("pnl"), F.count(F.lit(1)).alias("series_count"))
+    per_series = chosen.groupBy("trade_date", *SERIES_KEYS).agg(F.sum(to_micros(F.col("p"))).alias("_p"))
+    daily = per_series.groupBy("trade_date").agg(
+        from_micros(F.sum("_p")).alias("pnl"), F.count(F.lit(1)).alias("series_count")
+    )
     return _portfolio(daily, ["series_count"])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from pnlcube.functions.columns import exact_sum
 from pnlcube.operators.cube import INTRADAY_CUBE_SCHEMA, INTRADAY_KEYS, build_intraday_cube
 from pnlcube.sources.results import ingest_intraday
 
@@ -52,7 +53,7 @@ def read_cube_log(spark: SparkSession, cube_dir: str) -> DataFrame:
     committed = merged_files(spark, cube_dir).select("batch").distinct()
     parts = parts.join(committed, "batch", "left_semi")
     keys = [*INTRADAY_KEYS, "pl_basis"]
-    return parts.groupBy(*keys).agg(F.sum("points").alias("points")).select(*keys, "points")
+    return parts.groupBy(*keys).agg(exact_sum(F.col("points")).alias("points")).select(*keys, "points")
 
 
 def write_partial(built_cube: DataFrame, quarantine: DataFrame, cube_dir: str, batch: str) -> None:
