@@ -18,6 +18,7 @@ from pnlcube.operators.quantiles import approx_quartiles, exact_quartiles
 from pnlcube.session import new_output_dir, read_table
 from pnlcube.sources.results import ingest_intraday, ingest_weekly
 
+GRAND_TOTAL = "Grand Total"
 DEFAULT_ROW_AXIS = "start_time"
 DEFAULT_COL_AXIS = "end_time"
 
@@ -133,9 +134,9 @@ def write_report(report: DataFrame, selection_rows: DataFrame, out_dir: str) ->
     Written as CSV partitioned by code, so each code's report lands in its own
     folder and the job never gathers all codes on the driver.
     """
-    labelled = report.withColumn("row_value", F.coalesce("row_value", F.lit("Grand Total"))).withColumn(
-        "col_value", F.coalesce("col_value", F.lit("Grand Total"))
-    )
+    labelled = report.withColumn(
+        "row_value", F.when(F.col("is_row_total"), F.lit(GRAND_TOTAL)).otherwise(F.col("row_value"))
+    ).withColumn("col_value", F.when(F.col("is_col_total"), F.lit(GRAND_TOTAL)).otherwise(F.col("col_value")))
     (
         labelled.repartition("code")
         .sortWithinPartitions("code", "is_row_total", label_sort_key(F.col("row_value")), "is_col_total", label_sort_key(F.col("col_value")))
@@ -150,16 +151,12 @@ def write_report(report: DataFrame, selection_rows: DataFrame, out_dir: str) ->
     ).csv(f"{out_dir}/filters")
 
 
-def cube_report_export(spark: SparkSession, root: str, out_dir: str | None = None, cube_path: str | None = None) -> DataFrame:
-    """Write the spreadsheet-style report of every code (matrix with totals, filter table); return the matrix rows."""
-    out_dir = out_dir or new_output_dir(spark, "cube_report")
-    cube = _cube(spark, root, cube_path)
-    kept = C.default_slice(cube)
-    report = _totals(_heatmap(kept, DEFAULT_ROW_AXIS, DEFAULT_COL_AXIS))
-    write_report(report, _selection_table(kept, ["year", "day", "dte", "sl", "tp_pct", "pl_basis"]), out_dir)
-    return spark.read.schema(
+def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The matrix rows of a written report, totals back as null labels with their flags."""
+    m = spark.read.schema(
         "row_value string, col_value string, is_row_total boolean, is_col_total boolean, value double, code string"
-    ).option("header", True).csv(f"{out_dir}/matrix").select(
+    ).option("header", True).csv(f"{out_dir}/matrix")
+    return m.select(
         "code",
         F.when(~F.col("is_row_total"), F.col("row_value")).alias("row_value"),
         F.when(~F.col("is_col_total"), F.col("col_value")).alias("col_value"),
@@ -169,22 +166,23 @@ def cube_report_export(spark: SparkSession, root: str, out_dir: str | None = Non
     )
 
 
+def cube_report_export(spark: SparkSession, root: str, out_dir: str | None = None, cube_path: str | None = None) -> DataFrame:
+    """Write the spreadsheet-style report of every code (matrix with totals, filter table); return the matrix rows."""
+    out_dir = out_dir or new_output_dir(spark, "cube_report")
+    cube = _cube(spark, root, cube_path)
+    kept = C.default_slice(cube)
+    report = _totals(_heatmap(kept, DEFAULT_ROW_AXIS, DEFAULT_COL_AXIS))
+    write_report(report, _selection_table(kept, ["year", "day", "dte", "sl", "tp_pct", "pl_basis"]), out_dir)
+    return read_report(spark, out_dir)
+
+
 def weekly_report_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the weekly report of every code (matrix with totals, filter table); return the matrix rows."""
     out_dir = out_dir or new_output_dir(spark, "weekly_report")
     kept = C.default_slice(weekly_cube(spark, root).cube)
     report = _totals(_heatmap(kept, DEFAULT_ROW_AXIS, DEFAULT_COL_AXIS))
     write_report(report, _selection_table(kept, ["year", "dte_range", "sl", "tp_pct", "pl_basis"]), out_dir)
-    return spark.read.schema(
-        "row_value string, col_value string, is_row_total boolean, is_col_total boolean, value double, code string"
-    ).option("header", True).csv(f"{out_dir}/matrix").select(
-        "code",
-        F.when(~F.col("is_row_total"), F.col("row_value")).alias("row_value"),
-        F.when(~F.col("is_col_total"), F.col("col_value")).alias("col_value"),
-        "is_row_total",
-        "is_col_total",
-        "value",
-    )
+    return read_report(spark, out_dir)
 
 
 def heatmap_wide(spark: SparkSession, root: str, code: str | None = None, cube_path: str | None = None) -> DataFrame:

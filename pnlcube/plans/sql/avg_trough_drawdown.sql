@@ -9,7 +9,7 @@ WITH intra AS (
   SELECT *, coalesce(CASE WHEN isnan(Total_PNL) THEN NULL ELSE Total_PNL END, 0) AS p FROM (SELECT *, P_Strategy AS strategy, P_StartTime AS start_time, P_EndTime AS end_time, P_SL AS sl, P_TP_Pct AS tp_pct FROM intra) WHERE "Date" BETWEEN DATE '2022-01-01' AND current_date AND DTE IN (1)
 ), c1 AS (
   SELECT *, row_number() OVER w AS pos, sum(CAST(round_even((p) * 1e6, 0) AS BIGINT)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS eqm
-  FROM s WINDOW w AS (PARTITION BY instrument, code, strategy, start_time, end_time, sl, tp_pct ORDER BY "Date", file_path, p)
+  FROM s WINDOW w AS (PARTITION BY instrument, code, strategy, start_time, end_time, sl, tp_pct ORDER BY "Date" NULLS FIRST, file_path, p)
 ), c2 AS (
   SELECT *, max(eqm) OVER (PARTITION BY instrument, code, strategy, start_time, end_time, sl, tp_pct ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
   FROM c1

@@ -14,7 +14,7 @@ WITH intra AS (
 ),
 best AS (SELECT instrument, code, strategy, start_time, end_time, sl, tp_pct FROM rk WHERE rank = 1),
 rows_b AS (
-  SELECT i.*, coalesce(CASE WHEN isnan(Total_PNL) THEN NULL ELSE Total_PNL END, 0) AS p FROM (SELECT *, P_Strategy AS strategy, P_StartTime AS start_time, P_EndTime AS end_time, P_SL AS sl, P_TP_Pct AS tp_pct FROM intra) i
+  SELECT i.*, coalesce(CASE WHEN isnan(Total_PNL) THEN NULL ELSE Total_PNL END, 0) AS p FROM (SELECT *, P_Strategy AS strategy, P_StartTime AS start_time, P_EndTime AS end_time, P_SL AS sl, P_TP_Pct AS tp_pct FROM intra WHERE "Date" IS NOT NULL) i
   SEMI JOIN best b ON i.instrument IS NOT DISTINCT FROM b.instrument AND i.code IS NOT DISTINCT FROM b.code
     AND i.strategy IS NOT DISTINCT FROM b.strategy AND i.start_time IS NOT DISTINCT FROM b.start_time
     AND i.end_time IS NOT DISTINCT FROM b.end_time AND i.sl IS NOT DISTINCT FROM b.sl AND i.tp_pct IS NOT DISTINCT FROM b.tp_pct

@@ -10,7 +10,7 @@ ser AS (SELECT *, P_Strategy AS strategy, P_StartTime AS start_time, P_EndTime A
 sc AS (
   SELECT *, row_number() OVER w AS position, coalesce(pnl > 0, false) AS is_win,
          CASE WHEN pnl IS NOT NULL THEN sum(CAST(round_even((pnl) * 1e6, 0) AS BIGINT)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / 1e6 END AS equity
-  FROM ser WINDOW w AS (PARTITION BY instrument, code, strategy, start_time, end_time, sl, tp_pct ORDER BY "Date", file_path, pnl NULLS FIRST)
+  FROM ser WINDOW w AS (PARTITION BY instrument, code, strategy, start_time, end_time, sl, tp_pct ORDER BY "Date" NULLS FIRST, file_path, pnl NULLS FIRST)
 ), sc2 AS (
   SELECT *, CASE WHEN pnl IS NOT NULL THEN max(equity) OVER w END AS peak,
          max(CASE WHEN NOT is_win THEN position END) OVER w AS last_loss,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pnlcube.functions.columns import exact_sum, label_sort_key, label_text, nan_to_null, null_safe_in, round_half_even
 from pnlcube.functions.names import store_keys
 from pnlcube.operators import matrix as M
-from pnlcube.plans.cube_reports import write_report
+from pnlcube.plans.cube_reports import read_report, write_report
 from pnlcube.session import new_output_dir, read_table
 
 STORE_PARAMS = {"StartTime": "start_time", "EndTime": "end_time", "SL": "sl", "TP_Pct": "tp_pct", "Strategy": "strategy"}
@@ -146,16 +146,7 @@ def store_report(spark: SparkSession, root: str, selection: dict | None = None,
         "position", F.row_number().over(Window.partitionBy("code", "dimension").orderBy(label_sort_key(F.col("value"))))
     )
     write_report(report, sel_rows, out_dir)
-    return spark.read.schema(
-        "row_value string, col_value string, is_row_total boolean, is_col_total boolean, value double, code string"
-    ).option("header", True).csv(f"{out_dir}/matrix").select(
-        "code",
-        F.when(~F.col("is_row_total"), F.col("row_value")).alias("row_value"),
-        F.when(~F.col("is_col_total"), F.col("col_value")).alias("col_value"),
-        "is_row_total",
-        "is_col_total",
-        "value",
-    )
+    return read_report(spark, out_dir)
 
 
 CATALOG_KEY_DIMS = {"instrument": "instrument", "year": "year_text", "day": "day", "dte": "dte_text", "dte_range": "dte_range", "pl_basis": "pl_basis"}

@@ -55,7 +55,8 @@ def combined_pnl(columns) -> Column:
 
 
 def _order(p: str = "p") -> list[Column]:
-    return [F.col("trade_date").asc(), F.col("file_path").asc(), F.col(p).asc_nulls_first()]
+    """Series order: trade date (a missing date first), file path, PnL."""
+    return [F.col("trade_date").asc_nulls_first(), F.col("file_path").asc(), F.col(p).asc_nulls_first()]
 
 
 def filtered_sweep(
@@ -279,14 +280,16 @@ def parameter_set_portfolio(spark: SparkSession, root: str, selection: dict | No
 
     ``selection`` maps series-key columns to allowed values (default: every
     series of code ``CORE01``). Rows are summed per date before the curve, so
-    the running scan sees one row per trading day.
+    the running scan sees one row per trading day; rows without a date belong
+    to no day and are left out.
     """
     sel = DEFAULT_PORTFOLIO_SELECTION if selection is None else selection
     rows = _all_rows_p(spark, root)
     cond = F.lit(True)
     for k, v in sel.items():
         cond = cond & null_safe_in(col(k), list(v))
-    daily = rows.where(cond).groupBy("trade_date").agg(exact_sum(F.col("p")).alias("pnl"))
+    dated = rows.where(cond & F.col("trade_date").isNotNull())
+    daily = dated.groupBy("trade_date").agg(exact_sum(F.col("p")).alias("pnl"))
     return _portfolio(daily, [])
 
 
@@ -294,7 +297,7 @@ def best_sets_portfolio(spark: SparkSession, root: str) -> DataFrame:
     """The best parameter set of every instrument and code (largest total PnL) added into one portfolio."""
     totals = _series_totals(spark, root)
     best = totals.withColumn("_r", F.row_number().over(_rank_window())).where(F.col("_r") == 1).select(*SERIES_KEYS)
-    rows = _all_rows_p(spark, root)
+    rows = _all_rows_p(spark, root).where(F.col("trade_date").isNotNull())
     chosen = rows.join(best, [rows[k].eqNullSafe(best[k]) for k in SERIES_KEYS], "left_semi")
     per_series = chosen.groupBy("trade_date", *SERIES_KEYS).agg(F.sum(to_micros(F.col("p"))).alias("_p"))
     daily = per_series.groupBy("trade_date").agg(

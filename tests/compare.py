@@ -28,6 +28,8 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, (str, bool, int)):
         return v
+    if v is pd.NaT:
+        return None
     if isinstance(v, (datetime.datetime, pd.Timestamp)):
         return pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S")
     if isinstance(v, datetime.date):
