@@ -98,13 +98,14 @@ def column_roles(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Result files holding rows that arrived more than once (all columns equal, nulls and NaN alike).
 
-    The rows are hash-partitioned by file once; both aggregates (per distinct
-    row, then per file) reuse that partitioning. A file is one instrument, day
-    and code, so no partition grows with the hot code.
+    Copies are counted per distinct row first, shuffled on the whole row, so
+    even a file delivered many times spreads over many tasks; the per-file
+    totals then aggregate the (much smaller) distinct rows with map-side
+    partial sums.
     """
     raw = read_table(spark, root, "intraday_results")
     cols = raw.columns
-    copies = raw.repartition("file_path").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    copies = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     per_file = copies.groupBy("file_path").agg(
         F.sum("_n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
