@@ -75,7 +75,12 @@ def attach_calendar(rows: DataFrame, calendar_raw: DataFrame) -> DataFrame:
             F.col("dte").alias("cal_dte"),
         )
     )
-    cond = (F.col("file_date") == F.col("_cal_date")) & (calendar_column_key(F.col("instrument")) == F.col("_cal_col"))
+    # Keys of well-formed rows are never null; stating that with coalesce keeps
+    # the optimizer from adding not-null filters that would re-run the name
+    # parsing inside the scan.
+    day = F.coalesce(F.col("file_date"), F.to_date(F.lit("0001-01-01")))
+    column = F.coalesce(calendar_column_key(F.col("instrument")), F.lit(""))
+    cond = (day == F.col("_cal_date")) & (column == F.col("_cal_col"))
     return (
         rows.join(lookup, cond, "left")
         .drop("_cal_date", "_cal_col")
