@@ -38,10 +38,6 @@ def name_tokens(path: Column) -> Column:
     return F.split(file_stem(path), " ")
 
 
-def token_count(path: Column) -> Column:
-    return F.size(name_tokens(path)).cast("int")
-
-
 def _date_token(tok: Column) -> Column:
     """A ``YYYY-MM-DD`` token as a date (exact widths, a real calendar day), else null."""
     shaped = (F.length(tok) == 10) & (tok.substr(5, 1) == "-") & (tok.substr(8, 1) == "-")

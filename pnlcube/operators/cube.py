@@ -13,7 +13,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pnlcube.functions.columns import PARAM_NAMES, col, exact_sum, label_sort_key, label_text, null_safe_in
+from pnlcube.functions.columns import (
+    INTRADAY_MEASURES,
+    PARAM_NAMES,
+    WEEKLY_MEASURES,
+    col,
+    exact_sum,
+    label_sort_key,
+    label_text,
+    null_safe_in,
+)
 from pnlcube.session import bounded_broadcast
 from pnlcube.sources.calendar import calendar_column_key, calendar_lookup
 
@@ -113,7 +122,7 @@ def build_intraday_cube(ingested_rows: DataFrame, ingest_quarantine: DataFrame,
         "hedge_pnl",
         "total_pnl",
     )
-    cube = sum_measures(kept, INTRADAY_KEYS, ["CE_PNL", "PE_PNL", "Hedge_PNL", "Total_PNL"])
+    cube = sum_measures(kept, INTRADAY_KEYS, INTRADAY_MEASURES)
     dropped = joined.where(F.col("cal_values") != 1).select(
         "file_path", "instrument", "file_date", "code", F.lit(None).cast("string").alias("raw_reason"),
         calendar_reason(F.col("cal_values")).alias("reason"),
@@ -132,7 +141,7 @@ def build_intraday_cube(ingested_rows: DataFrame, ingest_quarantine: DataFrame,
 def build_weekly_cube(ingested_rows: DataFrame) -> DataFrame:
     """Long weekly cube: sums per instrument, code, start-date year, DTE range and parameter set."""
     rows = ingested_rows.withColumn("year", F.year("start_date").cast("smallint"))
-    return sum_measures(rows, WEEKLY_KEYS, ["CE_PNL", "PE_PNL", "Total_PNL"])
+    return sum_measures(rows, WEEKLY_KEYS, WEEKLY_MEASURES)
 
 
 def write_cube(cube: DataFrame, path: str, partitions: list[str]) -> None:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pnlcube.functions.columns import col, exact_sum, label_sort_key, label_text, round_half_even
+from pnlcube.functions.columns import col, exact_sum, label_sort_key, round_half_even
 
 # Largest number of column labels a wide matrix may have.
 MAX_WIDE_COLUMNS = 10_000
@@ -132,18 +132,9 @@ def filter_table(selection: DataFrame, group_cols: list[str]) -> DataFrame:
     return out
 
 
-def label_as_text(df: DataFrame, names: list[str]) -> DataFrame:
-    """Axis labels as text (numbers in plain decimal); nulls stay null."""
-    for n in names:
-        df = df.withColumn(n, col(n).cast("string"))
-    return df
-
-
 __all__ = [
     "dense_cells",
     "filter_table",
-    "label_as_text",
-    "label_text",
     "sum_matrix",
     "wide",
     "with_totals",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlcube.functions.columns import col, exact_sum, label_sort_key, label_text, round_half_even
+from pnlcube.functions.columns import INTRADAY_MEASURES, col, exact_sum, label_sort_key, label_text, round_half_even
 from pnlcube.operators import cube as C
 from pnlcube.operators import matrix as M
 from pnlcube.operators.quantiles import approx_quartiles, exact_quartiles
@@ -291,7 +291,7 @@ def cube_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     ing = ingest_intraday(read_table(spark, root, "intraday_results"))
     joined = C.attach_calendar(ing.rows, read_table(spark, root, "expiry_calendar"))
     kept = joined.where(F.col("cal_values") == 1)
-    measures = ["CE_PNL", "PE_PNL", "Hedge_PNL", "Total_PNL"]
+    measures = INTRADAY_MEASURES
     raw = kept.groupBy("instrument", "code").agg(
         F.count(F.lit(1)).alias("kept_rows"),
         *[F.coalesce(exact_sum(F.col(m.lower())), F.lit(0.0)).alias(f"_s_{m}") for m in measures],

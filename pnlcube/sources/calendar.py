@@ -66,23 +66,20 @@ def calendar_lookup(raw: DataFrame) -> DataFrame:
     replaces a value. Columns: trade_date, column, n_values, dte, min_dte, max_dte.
     """
     cells = calendar_cells(raw).where(F.col("trade_date").isNotNull())
-    return _resolve(cells.groupBy("trade_date", "column")).withColumn(
+    return resolve_values(cells, ["trade_date", "column"]).withColumn(
         "dte", F.when(F.col("n_values") == 1, F.col("min_dte"))
     )
 
 
-def _resolve(grouped) -> DataFrame:
-    """Per group: min, max and ``n_values`` = 0 (no value), 1 (one value) or 2 (different values).
+def resolve_values(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: min and max of ``dte`` and ``n_values`` = 0 (no value), 1 (one value) or 2 (different values).
 
     Comparing the extremes needs one hash aggregate, where counting distinct
     values would need two.
     """
-    return grouped.agg(F.count("dte").alias("_n"), F.min("dte").alias("min_dte"), F.max("dte").alias("max_dte")).select(
-        *[c for c in grouped.agg(F.count("dte")).columns if c != "count(dte)"],
-        F.when(F.col("_n") == 0, F.lit(0)).when(F.col("min_dte") == F.col("max_dte"), F.lit(1)).otherwise(F.lit(2)).alias("n_values"),
-        "min_dte",
-        "max_dte",
-    )
+    agg = cells.groupBy(*keys).agg(F.count("dte").alias("_n"), F.min("dte").alias("min_dte"), F.max("dte").alias("max_dte"))
+    n_values = F.when(F.col("_n") == 0, F.lit(0)).when(F.col("min_dte") == F.col("max_dte"), F.lit(1)).otherwise(F.lit(2))
+    return agg.select(*keys, n_values.alias("n_values"), "min_dte", "max_dte")
 
 
 def calendar_dates(raw: DataFrame) -> DataFrame:
@@ -100,7 +97,7 @@ def ingest_calendar(raw: DataFrame) -> Calendar:
     """
     cells = calendar_cells(raw)
     parsed = cells.where(F.col("trade_date").isNotNull() & F.col("dte").isNotNull())
-    per_key = _resolve(parsed.groupBy("trade_date", "instrument"))
+    per_key = resolve_values(parsed, ["trade_date", "instrument"])
     rows = per_key.where(F.col("n_values") == 1).select("trade_date", "instrument", F.col("min_dte").alias("dte"))
     conflicts = per_key.where(F.col("n_values") > 1).select(
         F.col("trade_date").cast("string").alias("date_text"),

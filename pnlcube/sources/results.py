@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pnlcube.functions.columns import PARAM_COLUMNS, PARAM_NAMES, col, nan_to_null
+from pnlcube.functions.columns import INTRADAY_MEASURES, PARAM_COLUMNS, PARAM_NAMES, WEEKLY_MEASURES, col, nan_to_null
 from pnlcube.functions.names import intraday_columns, intraday_reason, weekly_columns, weekly_reason
 
 
@@ -57,7 +57,7 @@ def ingest_intraday(raw: DataFrame) -> Ingested:
         *_params(),
         F.col("Date").cast("date").alias("trade_date"),
         F.col("DTE").cast("tinyint").alias("dte"),
-        *_measure_cols(raw, ["CE_PNL", "PE_PNL", "Hedge_PNL", "Total_PNL"]),
+        *_measure_cols(raw, INTRADAY_MEASURES),
     )
     bad = k.where(~F.col("_valid")).select(
         *[col(c) for c in raw.columns],
@@ -78,7 +78,7 @@ def ingest_weekly(raw: DataFrame) -> Ingested:
         "code",
         "chunk",
         *_params(),
-        *_measure_cols(raw, ["CE_PNL", "PE_PNL", "Total_PNL"]),
+        *_measure_cols(raw, WEEKLY_MEASURES),
     )
     bad = k.where(~F.col("_valid")).select(
         *[col(c) for c in raw.columns],
