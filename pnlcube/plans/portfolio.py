@@ -43,7 +43,13 @@ def _order():
 
 
 def series_curves(rows: DataFrame) -> DataFrame:
-    return K.strategy_curve(rows, SERIES_KEY, _order(), "pnl")
+    """Per-series equity, peak, drawdowns and streaks, scanned in (series, month) buckets.
+
+    A series is one uploaded file's column; bucketing by month keeps even a
+    very large file from being scanned in a single task.
+    """
+    curve = running_curve(rows, _order(), F.date_trunc("month", "ts"), "pnl", keys=SERIES_KEY)
+    return K.with_drawdown_and_streaks(curve)
 
 
 def strategy_equity_curve(spark: SparkSession, root: str) -> DataFrame:

@@ -53,8 +53,18 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One input table, ``<root>/<name>.parquet`` (a file or a folder of files)."""
-    return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    """One input table, ``<root>/<name>.parquet`` (a file or a folder of files).
+
+    A table that arrives in fewer scan splits than the cluster has cores (one
+    large row group, say) is spread round-robin, so the work after the scan
+    uses every core. Tables of many files already scan in parallel and are
+    left alone.
+    """
+    df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
