@@ -81,48 +81,50 @@ def monthly_pnl(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _labels(rows: DataFrame) -> list[str]:
-    """Distinct series labels, the column list of an alignment; capped like any wide matrix."""
-    labels = [r[0] for r in rows.select("label").distinct().orderBy("label").limit(MAX_WIDE_COLUMNS + 1).collect()]
-    if len(labels) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"more than {MAX_WIDE_COLUMNS} series to align")
-    return labels
+def _values(rows: DataFrame, name: str) -> list[str]:
+    """Distinct values of a pivot column, fetched as the pivot's column list; capped like any wide matrix."""
+    values = [r[0] for r in rows.select(name).distinct().orderBy(name).limit(MAX_WIDE_COLUMNS + 1).collect()]
+    if len(values) > MAX_WIDE_COLUMNS:
+        raise ValueError(f"more than {MAX_WIDE_COLUMNS} values of {name} to align")
+    return values
 
 
-def _align(cells: DataFrame, key: str, labels: list[str], fill) -> DataFrame:
-    """Every key value × every label: pivot the sparse cells by key, then back to long form.
+def _align(cells: DataFrame, key: str, across: str, values: list[str], fill) -> DataFrame:
+    """Every ``key`` value × every value of ``across``: pivot the sparse cells, then back to long form.
 
-    The pivot is a ``groupBy(key)`` aggregate with an explicit label list, so
-    each task handles its own keys; no pair table of all keys and labels is built.
+    The pivot is a ``groupBy(key)`` aggregate with an explicit column list, so
+    each task handles its own keys; no pair table of all keys and values is built.
     """
-    if not labels:
-        return cells.select(key, F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("pnl")).limit(0)
-    wide = cells.groupBy(key).pivot("label", labels).agg(F.first("pnl"))
+    if not values:
+        return cells.select(key, across, "pnl").limit(0)
+    wide = cells.groupBy(key).pivot(across, values).agg(F.first("pnl"))
     names = wide.columns[1:]
     stacked = F.explode(
-        F.array(*[F.struct(F.lit(n).alias("label"), F.col("`" + n.replace("`", "``") + "`").alias("pnl")) for n in names])
+        F.array(*[F.struct(F.lit(n).alias(across), F.col("`" + n.replace("`", "``") + "`").alias("pnl")) for n in names])
     )
-    out = wide.select(key, stacked.alias("_s")).select(key, "_s.label", "_s.pnl")
+    out = wide.select(key, stacked.alias("_s")).select(key, f"_s.{across}", "_s.pnl")
     if fill is not None:
         out = out.withColumn("pnl", F.coalesce("pnl", F.lit(fill)))
     return out
 
 
 def monthly_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Series × month matrix (gaps as 0) plus a ``Combined Total`` row per month; months in order."""
+    """Series × month matrix (gaps as 0) plus a ``Combined Total`` row per month; months in order.
+
+    The pivot runs across months, whose number is bounded by the calendar
+    span, so any number of series can be aligned.
+    """
     rows = strategy_ingest(spark, root)
     monthly = rows.groupBy("label", F.date_format("ts", "yyyy-MM").alias("month")).agg(
         F.coalesce(exact_sum(F.col("pnl")), F.lit(0.0)).alias("pnl")
     )
-    dense = _align(monthly, "month", _labels(rows), 0.0).withColumn("is_total", F.lit(False))
+    months = _values(monthly, "month")
+    dense = _align(monthly, "label", "month", months, 0.0).withColumn("is_total", F.lit(False))
     total = monthly.groupBy("month").agg(exact_sum(F.col("pnl")).alias("pnl")).select(
         F.lit(COMBINED_LABEL).alias("label"), "month", F.lit(True).alias("is_total"), "pnl"
     )
     out = dense.select("label", "month", "is_total", "pnl").unionByName(total)
-    months = monthly.select("month").distinct()
-    from pyspark.sql import Window
-
-    pos = months.withColumn("position", F.row_number().over(Window.orderBy("month")).cast("int"))
+    pos = spark.createDataFrame([(m, i) for i, m in enumerate(months, start=1)], "month string, position int")
     return out.join(F.broadcast(pos), "month").select("label", "month", "is_total", "pnl", "position")
 
 
@@ -130,7 +132,7 @@ def aligned_series(spark: SparkSession, root: str) -> DataFrame:
     """Every series on the union of all timestamps; null where a series has no line (or only nulls)."""
     rows = strategy_ingest(spark, root)
     cells = rows.groupBy("ts", "label").agg(exact_sum(F.col("pnl")).alias("pnl"))
-    return _align(cells, "ts", _labels(rows), None).select("ts", "label", "pnl")
+    return _align(cells, "ts", "label", _values(rows, "label"), None).select("ts", "label", "pnl")
 
 
 def portfolio_rows(rows: DataFrame) -> DataFrame:
