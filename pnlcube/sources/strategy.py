@@ -63,11 +63,13 @@ def filled_columns(raw: DataFrame) -> DataFrame:
     )
 
 
-def ingest_strategy(raw: DataFrame) -> Series:
+def ingest_strategy(raw: DataFrame, chosen: dict[str, list[str]] | None = None) -> Series:
     """Lines × filled PnL columns as (file_name, series_name, pnl_column, label, ts, pnl).
 
     Repeated lines stay; NaN is null. Lines whose Date is empty or does not
     parse go to the quarantine with the file name and are not output.
+    ``chosen`` optionally maps a file name to the PnL columns to keep for it
+    (every filled column by default, totals and legs alike).
     """
     cols = pnl_columns(raw)
     parsed = raw.withColumn("_ts", parse_ts(F.col("Date").cast("string")))
@@ -77,6 +79,11 @@ def ingest_strategy(raw: DataFrame) -> Series:
         "file_name", "ts", F.col("_s.pnl_column").alias("pnl_column"), F.col("_s.pnl").alias("pnl")
     )
     present = filled_columns(raw)
+    if chosen is not None:
+        picks = [(f, c) for f, cols_ in chosen.items() for c in cols_]
+        present = present.join(
+            raw.sparkSession.createDataFrame(picks, "file_name string, pnl_column string"), ["file_name", "pnl_column"], "left_semi"
+        )
     rows = long.join(present, ["file_name", "pnl_column"], "left_semi").select(
         "file_name",
         series_name(F.col("file_name")).alias("series_name"),
