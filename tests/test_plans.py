@@ -29,3 +29,24 @@ def test_parquet_scan_reads_only_needed_columns(spark, data_dir, capsys):
     df = sweep.monthly_parameter_returns(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(df, capsys)
     assert "Spot_Entry" not in plan and "ExitReason" not in plan
+
+
+def test_migrated_store_slices_prune_partitions(spark, data_dir, capsys):
+    from pnlcube.plans import store_jobs
+
+    root = os.path.join(data_dir, "sf0.001")
+    migrated = store_jobs.store_migrate(spark, root)
+    table = migrated.inputFiles()[0].rsplit("/code=", 1)[0]
+    df = store_jobs.read_migrated(spark, table, {"pl_basis": ["Total.PNL"], "instrument": ["IDXA"]})
+    plan = _plan(df, capsys)
+    assert "PartitionFilters: [" in plan and "Total.PNL" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    want = migrated.where("pl_basis = 'Total.PNL' AND instrument = 'IDXA'").count()
+    assert df.count() == want
+
+
+def test_store_slice_reads_only_matching_files(spark, data_dir):
+    from pnlcube.plans import store_jobs
+
+    root = os.path.join(data_dir, "sf0.001")
+    kept, total = store_jobs.store_slice_file_counts(spark, root)
+    assert 0 < kept < total
