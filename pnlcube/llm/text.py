@@ -105,6 +105,12 @@ class Texts:
         np.cumsum(values[self.data] * up[: len(self.data)], out=total[1:])
         return mix((total[end] - total[start]) * down[np.minimum(start, len(self.data))])
 
+    def gram_hashes(self, size: int) -> np.ndarray:
+        """A 64-bit hash of the ``size`` bytes from each position on, across the bounds of texts."""
+        n = max(0, len(self.data) - size + 1)
+        at = np.arange(n)
+        return self.span_hashes(at, at + size)
+
     def spans(self, start: np.ndarray, end: np.ndarray) -> pa.Array:
         """Byte ranges as an Arrow column of binary values."""
         bounds = np.concatenate([np.zeros(1, np.int64), np.cumsum(end - start)])
