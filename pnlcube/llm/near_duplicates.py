@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pnlcube.llm.components import components
 from pnlcube.llm.text import Texts, documents_table, id_and_text, in_batches, mix, shingles, sliced, stored
@@ -32,10 +33,16 @@ LEAST_SHARED = 13
 # The least share of the union's sketch that both have; 4.9 standard deviations below 75 %.
 LEAST_ESTIMATE = 0.375
 LEADER_ROUNDS = 2
+# Lists of more documents are compared block by block, on longer sketches.
+SHORT_LIST = 64
+BLOCK_DOCS = 1024
+WIDE_SKETCH = 256
+LEAST_WIDE_ESTIMATE = 0.55
 
 SKETCHES = pa.schema(
     [("doc_id", pa.int64()), ("n", pa.int64()), ("sum1", pa.int64()), ("sum2", pa.int64()), ("sketch", pa.list_(pa.int64()))]
 )
+WIDE = pa.schema([("doc_id", pa.int64()), ("wide", pa.list_(pa.int64()))])
 PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -134,18 +141,67 @@ def _open_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
     """The lists whose documents are in several components so far, with these components."""
     placed = lists.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    several = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    return stored(placed.join(several.select("value"), "value"), "open-lists")
+    several = placed.groupBy("value").agg(F.count("*").alias("docs"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return stored(placed.join(several.where("low != high").select("value", "docs"), "value"), "open-lists")
 
 
 def _across(placed: DataFrame, percent: int) -> DataFrame:
-    """All pairs inside a list whose documents are in different components."""
+    """All pairs inside a short list whose documents are in different components."""
     x, y = placed.alias("x"), placed.alias("y")
     pairs = x.join(y, F.col("x.value") == F.col("y.value")).where("x.doc_id > y.doc_id and x.component != y.component")
     pairs = pairs.where(_sizes_fit("x.n", "y.n", percent))
     return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
+def _wide_sketches(words: int):
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in sliced(batches):
+            values = [s[:WIDE_SKETCH].view(np.int64) for s in shingle_sets(part.column("text"), words)]
+            yield pa.record_batch([part.column("doc_id"), pa.array(values, pa.list_(pa.int64()))], schema=WIDE)
+
+    return task
+
+
+def _alike_in_block(percent: int):
+    def task(block: pa.Table) -> pa.Table:
+        docs, component, n = (block[c].to_numpy() for c in ("doc_id", "component", "n"))
+        wide = block["wide"].combine_chunks()
+        sizes = wide.value_lengths().to_numpy()
+        owner = np.repeat(np.arange(len(docs)), sizes)
+        _, column, times = np.unique(wide.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        common = np.cumsum(times > 1) - 1
+        some = times[column] > 1
+        owner, column = owner[some], common[column[some]]
+        shared = np.zeros((len(docs), len(docs)), np.float32)
+        for at in range(0, int((times > 1).sum()), 1024):
+            part = (column >= at) & (column < at + 1024)
+            has = np.zeros((len(docs), 1024), np.float32)
+            has[owner[part], column[part] - at] = 1
+            shared += has @ has.T
+        alike = shared / (sizes[:, None] + sizes - shared)
+        whole = n <= WIDE_SKETCH
+        near = alike >= np.where(whole[:, None] & whole, percent / 100 - 1e-4, LEAST_WIDE_ESTIMATE)
+        a, b = np.nonzero(near & (component[:, None] != component) & (docs[:, None] > docs))
+        return pa.table([docs[a], docs[b]], schema=PAIRS)
+
+    return task
+
+
+def _across_long(placed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Similar pairs inside long lists whose documents are in different components.
+
+    A list is cut into blocks by hash; each pair of blocks is compared in one
+    task as a product of matrices, so pairs that aren't alike are never rows.
+    """
+    ids = placed.select("doc_id").distinct()
+    wide = stored(in_batches(docs.join(ids, "doc_id", "left_semi"), _wide_sketches(words), WIDE), "wide-sketches")
+    blocks = F.ceil(F.col("docs") / BLOCK_DOCS).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    dealt = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).join(wide, "doc_id")
+    dealt = dealt.select("value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "component", "n", "wide")
+    return dealt.groupBy("value", "low", "high").applyInArrow(_alike_in_block(percent), from_arrow_schema(PAIRS)).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every document.
 
@@ -169,7 +225,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         placed = _open_lists(lists, links)
         chosen = F.xxhash64("value", "doc_id", F.lit(turn))
         links = links.union(_confirmed(_with_leaders(placed, chosen, percent), sets, docs, words, percent))
-    links = links.union(_confirmed(_across(_open_lists(lists, links), percent), sets, docs, words, percent))
+    placed = _open_lists(lists, links)
+    pairs = _across(placed.where(F.col("docs") <= SHORT_LIST), percent)
+    long = placed.where(F.col("docs") > SHORT_LIST)
+    if not long.isEmpty():
+        pairs = pairs.union(_across_long(long, docs, words, percent)).distinct()
+    links = links.union(_confirmed(pairs, sets, docs, words, percent))
 
     joined = components(links).withColumnRenamed("node", "class_id")
     found = classes.select(*key, "class_id").join(joined, "class_id", "left")
