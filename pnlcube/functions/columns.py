@@ -28,9 +28,6 @@ NULL_LABEL = "None"
 # A label that is a plain number, optionally followed by a unit suffix.
 NUMBER_LABEL = r"^(-?\d+\.\d+|-?\d+)([.a-zA-Z%]*)$"
 
-# Width to which digit runs are padded for natural ordering.
-_DIGIT_PAD = 20
-
 
 def q(name: str) -> str:
     """Backtick-quote a column name (names hold dots and spaces)."""
@@ -51,8 +48,8 @@ def measure(c: Column) -> Column:
     return F.coalesce(nan_to_null(c), F.lit(0.0))
 
 
-# PnL is summed in integer millionths: exact, so sums, running totals and
-# comparisons with earlier peaks come out the same in any order of addition.
+# Running totals of a series count in integer millionths: exact, so comparisons
+# with earlier peaks come out the same in any order of addition.
 MICROS = 1_000_000.0
 
 
@@ -66,8 +63,8 @@ def from_micros(c: Column) -> Column:
 
 
 def exact_sum(c: Column) -> Column:
-    """Aggregate: the sum of a PnL column in exact integer arithmetic, as a double (null if no values)."""
-    return from_micros(F.sum(to_micros(c)))
+    """Aggregate: the sum of a PnL column to twelve decimals, exact in any order, as a double (null if no values)."""
+    return F.sum(c.cast("decimal(28,12)")).cast("double")
 
 
 def round_half_even(c: Column, digits: int = 0) -> Column:
@@ -88,14 +85,17 @@ def label_text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(NULL_LABEL))
 
 
-def _padded_digits(text: Column) -> Column:
-    """Every digit run zero-padded to a fixed width and marked with \\x01.
+def _digits_by_value(text: Column) -> Column:
+    """``text`` with every digit run led by \\x01 and its length, so that runs of any length compare by value.
 
-    The marker sorts below every printable character, so digit runs come first,
-    and equal-width padding makes them compare by value.
+    The marker sorts below every printable character, so digit runs come first.
     """
-    widened = F.regexp_replace(text, r"(\d+)", "\u0001" + "0" * _DIGIT_PAD + "$1")
-    return F.regexp_replace(widened, "\u00010*(\\d{%d})(?!\\d)" % _DIGIT_PAD, "\u0001$1")
+
+    def part(x: Column) -> Column:
+        digits = F.regexp_replace(x, "^0+(?=\\d)", "")
+        return F.when(x.rlike(r"^\d"), F.concat(F.lit("\u0001"), F.lpad(F.length(digits).cast("string"), 10, "0"), digits)).otherwise(x)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"\d+|\D+"), F.lit(0)), part), "")
 
 
 def label_sort_key(c: Column, natural: bool = True) -> Column:
@@ -111,7 +111,7 @@ def label_sort_key(c: Column, natural: bool = True) -> Column:
     number = F.when(matched, F.regexp_extract(text, NUMBER_LABEL, 1).cast("double"))
     suffix = F.regexp_extract(text, NUMBER_LABEL, 2)
     cls = F.when(~matched, F.lit(2)).when(suffix == "", F.lit(0)).otherwise(F.lit(1))
-    other = _padded_digits(text) if natural else text
+    other = _digits_by_value(text) if natural else text
     key_text = F.when(cls == 0, F.lit("")).when(cls == 1, suffix).otherwise(other)
     return F.struct(
         cls.alias("cls"),

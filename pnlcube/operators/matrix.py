@@ -37,37 +37,33 @@ def dense_cells(
     ``value_exprs`` maps output name -> aggregate expression. Absent pairs get
     ``fill`` (default 0); a present cell keeps its aggregate, null included.
 
-    Plan: one aggregate to cells, then one aggregate per group that gathers the
-    group's sorted row labels, sorted column labels and a (row, column) -> cell
-    map; two ``posexplode`` calls lay out the matrix with its positions. A
-    group's state is its matrix, bounded by the parameter grid rather than by
-    the data, and no intermediate table is computed twice.
+    Plan: one aggregate to cells and one that gathers each group's sorted
+    labels; two ``posexplode`` calls lay out the grid from the labels alone, and
+    one aggregate brings grid and cells together, so the work is linear in the
+    size of the matrix and a group's cells are never held in one row.
     """
     names = list(value_exprs)
     cells = rows.groupBy(*group_cols, col(row_axis).alias("_r"), col(col_axis).alias("_c")).agg(
-        F.struct(*[e.alias(n) for n, e in value_exprs.items()]).alias("_v")
+        *[e.alias(n) for n, e in value_exprs.items()]
     )
-    per_group = cells.groupBy(*group_cols).agg(
-        _sorted_labels(F.col("_r")).alias("_rows"),
-        _sorted_labels(F.col("_c")).alias("_cols"),
-        F.map_from_entries(F.collect_list(F.struct(F.struct("_r", "_c"), "_v"))).alias("_cells"),
+    labels = cells.groupBy(*group_cols).agg(_sorted_labels(F.col("_r")).alias("_rows"), _sorted_labels(F.col("_c")).alias("_cols"))
+    grid = labels.select(*group_cols, F.posexplode("_rows").alias("_rp", "_rl"), "_cols").select(
+        *group_cols, "_rp", F.col("_rl.v").alias("_r"), F.posexplode("_cols").alias("_cp", "_cl")
     )
-    grid = (
-        per_group.select(*group_cols, F.posexplode("_rows").alias("_rp", "_rl"), "_cols", "_cells")
-        .select(*group_cols, "_rp", "_rl", F.posexplode("_cols").alias("_cp", "_cl"), "_cells")
-    )
-    rv = F.col("_rl.v")
-    cv = F.col("_cl.v")
-    cell = F.try_element_at(F.col("_cells"), F.struct(rv.alias("_r"), cv.alias("_c")))
+    grid = grid.select(*group_cols, "_r", F.col("_cl.v").alias("_c"), F.col("_rp") + 1, F.col("_cp") + 1, F.lit(False), *[F.lit(None)] * len(names))
+    real = cells.select(*group_cols, "_r", "_c", F.lit(None).cast("int"), F.lit(None).cast("int"), F.lit(True), *names)
+    both = grid.toDF(*group_cols, "_r", "_c", "_rp", "_cp", "_real", *names).union(real)
     fill = fill if fill is not None else {n: 0.0 for n in names}
-    out = grid.select(
+    merged = both.groupBy(*group_cols, "_r", "_c").agg(
+        F.max("_rp").alias("_rp"), F.max("_cp").alias("_cp"), F.max("_real").alias("_real"), *[F.max(n).alias(n) for n in names]
+    )
+    return merged.select(
         *group_cols,
-        rv.alias("row_value"),
-        cv.alias("col_value"),
-        *[F.when(cell.isNull(), F.lit(fill.get(n))).otherwise(cell.getField(n)).alias(n) for n in names],
-        *([(F.col("_rp") + 1).alias("row_position"), (F.col("_cp") + 1).alias("col_position")] if positions else []),
+        F.col("_r").alias("row_value"),
+        F.col("_c").alias("col_value"),
+        *[F.when(F.col("_real"), F.col(n)).otherwise(F.lit(fill.get(n))).alias(n) for n in names],
+        *([F.col("_rp").alias("row_position"), F.col("_cp").alias("col_position")] if positions else []),
     )
-    return out
 
 
 def sum_matrix(rows: DataFrame, group_cols: list[str], row_axis: str, col_axis: str, value: str = "points") -> DataFrame:

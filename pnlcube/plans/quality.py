@@ -12,26 +12,33 @@ from pyspark.sql import functions as F
 
 from pnlcube.functions.columns import MEASURE_SUFFIX, PARAM_PREFIX, PORTFOLIO_MEASURE_SUFFIX, PARAM_NAMES
 from pnlcube.functions.names import file_stem
-from pnlcube.session import read_table
+from pnlcube.session import new_output_dir, read_table
 from pnlcube.sources.calendar import calendar_column_key, calendar_dates, calendar_lookup, ingest_calendar
 from pnlcube.sources.results import ingest_intraday, ingest_weekly
 
 RESULT_TABLES = ("intraday_results", "weekly_results", "strategy_series")
 
 
-def intraday_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Intraday result rows with file-name keys as columns (malformed names set aside)."""
-    return ingest_intraday(read_table(spark, root, "intraday_results")).rows
+def kept_rows(ingested, name: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The good rows of an ingest, once those set aside are written with their reasons (default: a new shared folder)."""
+    spark = ingested.rows.sparkSession
+    ingested.quarantine.write.parquet(quarantine_dir or new_output_dir(spark, f"{name}-quarantine"))
+    return ingested.rows
 
 
-def weekly_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Weekly result rows with the six file-name keys as columns (malformed names set aside)."""
-    return ingest_weekly(read_table(spark, root, "weekly_results")).rows
+def intraday_ingest(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Intraday result rows with file-name keys as columns (malformed names are written to quarantine)."""
+    return kept_rows(ingest_intraday(read_table(spark, root, "intraday_results")), "intraday", quarantine_dir)
 
 
-def calendar_ingest(spark: SparkSession, root: str) -> DataFrame:
+def weekly_ingest(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Weekly result rows with the six file-name keys as columns (malformed names are written to quarantine)."""
+    return kept_rows(ingest_weekly(read_table(spark, root, "weekly_results")), "weekly", quarantine_dir)
+
+
+def calendar_ingest(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
     """The wide expiry calendar as one validated (trade_date, instrument, dte) row per day and instrument."""
-    return ingest_calendar(read_table(spark, root, "expiry_calendar")).rows
+    return kept_rows(ingest_calendar(read_table(spark, root, "expiry_calendar")), "calendar", quarantine_dir)
 
 
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:

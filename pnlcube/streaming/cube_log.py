@@ -11,7 +11,8 @@ Layout under the cube folder::
 
     parts/batch=<id>/        partial cube of one batch
     pending/batch=<id>/      file paths a batch is about to merge
-    manifest/batch=<id>/     file paths merged by that batch (written last: the commit)
+    manifest/batch=<id>/     file paths merged by that batch
+    committed/batch=<id>/    one row, written last: with this file the batch counts
     quarantine/batch=<id>/   rows set aside by that batch
 """
 
@@ -35,14 +36,28 @@ def _read(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def committed_batches(spark: SparkSession, cube_dir: str) -> DataFrame:
+    """The ids (``batch``) of all committed batches."""
+    df = _read(spark, "n long, batch string", f"{cube_dir}/committed")
+    return df.select("batch") if df is not None else spark.createDataFrame([], "batch string")
+
+
+def is_committed(spark: SparkSession, cube_dir: str, batch: str) -> bool:
+    return not committed_batches(spark, cube_dir).where(F.col("batch") == batch).isEmpty()
+
+
 def merged_files(spark: SparkSession, cube_dir: str) -> DataFrame:
     """(file_path, batch) of every committed batch; empty before the first commit."""
     df = _read(spark, _MANIFEST_SCHEMA, f"{cube_dir}/manifest")
-    return df if df is not None else spark.createDataFrame([], _MANIFEST_SCHEMA)
+    if df is None:
+        return spark.createDataFrame([], _MANIFEST_SCHEMA)
+    return df.join(committed_batches(spark, cube_dir), "batch", "left_semi").select("file_path", "batch")
 
 
 def read_cube_log(spark: SparkSession, cube_dir: str) -> DataFrame:
@@ -50,8 +65,7 @@ def read_cube_log(spark: SparkSession, cube_dir: str) -> DataFrame:
     parts = _read(spark, _PART_SCHEMA, f"{cube_dir}/parts")
     if parts is None:
         return spark.createDataFrame([], INTRADAY_CUBE_SCHEMA)
-    committed = merged_files(spark, cube_dir).select("batch").distinct()
-    parts = parts.join(committed, "batch", "left_semi")
+    parts = parts.join(committed_batches(spark, cube_dir), "batch", "left_semi")
     keys = [*INTRADAY_KEYS, "pl_basis"]
     return parts.groupBy(*keys).agg(exact_sum(F.col("points")).alias("points")).select(*keys, "points")
 
@@ -63,8 +77,9 @@ def write_partial(built_cube: DataFrame, quarantine: DataFrame, cube_dir: str, b
 
 
 def commit(files: DataFrame, cube_dir: str, batch: str) -> None:
-    """Record the batch's file paths; until this is written the batch's partial cube is ignored."""
+    """Record the batch's file paths, then commit by one file; until that is there the batch is ignored."""
     files.select("file_path").distinct().write.mode("overwrite").parquet(f"{cube_dir}/manifest/batch={batch}")
+    files.sparkSession.range(1, numPartitions=1).toDF("n").write.mode("overwrite").parquet(f"{cube_dir}/committed/batch={batch}")
 
 
 def upsert_batch(spark: SparkSession, cube_dir: str, batch_rows: DataFrame, calendar_raw: DataFrame, batch: str | None = None) -> str:
@@ -74,9 +89,12 @@ def upsert_batch(spark: SparkSession, cube_dir: str, batch_rows: DataFrame, cale
     file path) into a pending list, build and write the partial cube of those
     files' rows, then commit by writing the pending list into the manifest. A
     stop before the commit leaves an ignored partial cube; delivering the
-    batch again redoes it. Returns the batch id.
+    batch again redoes it. A batch id that is committed already changes nothing.
+    Returns the batch id.
     """
     batch = batch or uuid.uuid4().hex
+    if is_committed(spark, cube_dir, batch):
+        return batch
     pending = f"{cube_dir}/pending/batch={batch}"
     done = merged_files(spark, cube_dir).select("file_path")
     batch_rows.select("file_path").distinct().join(done, "file_path", "left_anti").write.mode("overwrite").parquet(pending)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pnlcube.operators.cube import build_intraday_cube
 from pnlcube.sources.results import ingest_intraday
-from pnlcube.streaming.cube_log import commit, read_cube_log, write_partial
+from pnlcube.streaming.cube_log import commit, is_committed, read_cube_log, write_partial
 
 
 def start_cube_stream(
@@ -38,6 +38,8 @@ def start_cube_stream(
     )
 
     def merge(batch_df: DataFrame, batch_id: int) -> None:
+        if is_committed(batch_df.sparkSession, cube_dir, str(batch_id)):
+            return
         ing = ingest_intraday(batch_df)
         built = build_intraday_cube(ing.rows, ing.quarantine, calendar_raw)
         write_partial(built.cube, built.quarantine, cube_dir, str(batch_id))
