@@ -89,7 +89,7 @@ def suffix_array(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, li
     smaller = (follows > text) | (text == 0)
 
     direct = np.flatnonzero(smaller)
-    order = direct[np.argsort(words[0][direct], kind="stable")]
+    order = direct[np.argsort(words[0][direct])]
     at, group = np.arange(len(order)), np.zeros(len(order), np.int64)
     for last, word in zip(words, words[1:], strict=False):  # only suffixes that agree so far are sorted by the next word
         same = np.zeros(len(at) + 1, bool)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pnlcube.llm.offsets import with_offsets
 from pnlcube.llm.range_coder import BLOCK_IDS, checksum, decode_blocks, encode_blocks
-from pnlcube.llm.text import Texts, documents_table, id_and_text, in_batches, sliced
+from pnlcube.llm.text import Texts, documents_table, id_and_text, in_batches, sliced, stored
 from pnlcube.llm.tokens import BYTE_LEVEL, encoder, tokenizer_file
 from pnlcube.session import new_output_dir
 
@@ -122,5 +122,5 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """Write the ``documents`` table as token-id files, read them back and give each document's place and checksum."""
     path = new_output_dir(spark, "token-files")
     write_token_files(documents_table(spark, root), tokenizer_file(BYTE_LEVEL), path)
-    found = with_offsets(read_token_files(spark, path, with_ids=False), ["doc_id"], "n_tokens")
+    found = with_offsets(stored(read_token_files(spark, path, with_ids=False), "token-counts"), ["doc_id"], "n_tokens")
     return found.select("doc_id", "start", "n_tokens", "ids_crc32")
