@@ -23,14 +23,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``edges`` (``a``, ``b``) but the least of its component.
+    """``node, component`` for every node of ``edges`` (two columns of ids) but the least of its component.
 
     ``component`` is the least id that can be reached. Large-star and small-star
     steps alternate until no edge moves; each step aggregates before it joins,
     so a node with very many neighbours is never gathered in one task.
     """
     edges = stored(
-        edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "edges"
+        edges.toDF("a", "b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "edges"
     )
     before = None
     while True:

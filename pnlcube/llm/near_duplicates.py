@@ -38,6 +38,7 @@ SHORT_LIST = 64
 BLOCK_DOCS = 1024
 WIDE_SKETCH = 256
 LEAST_WIDE_ESTIMATE = 0.55
+LAST = np.uint64((1 << 64) - 1)
 
 SKETCHES = pa.schema(
     [("doc_id", pa.int64()), ("n", pa.int64()), ("sum1", pa.int64()), ("sum2", pa.int64()), ("sketch", pa.list_(pa.int64()))]
@@ -65,18 +66,26 @@ def _sketches(words: int):
     return task
 
 
-def _similar_sketches(percent: int):
-    def near(a: list[int], b: list[int]) -> bool:
-        x, y = np.array(a, np.int64).view(np.uint64), np.array(b, np.int64).view(np.uint64)
-        union = np.union1d(x, y)
-        if len(x) == SKETCH or len(y) == SKETCH:
-            union = union[:SKETCH]
-            return np.isin(np.intersect1d(x, y, True), union).sum() >= LEAST_ESTIMATE * len(union)
-        return 100 * len(np.intersect1d(x, y, True)) >= percent * len(union)
+def _padded(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches as rows of ``SKETCH`` values, short ones filled up with the largest number, and their sizes."""
+    sizes = column.value_lengths().to_numpy()
+    out = np.full((len(column), SKETCH), LAST, np.uint64)
+    out[np.arange(SKETCH) < sizes[:, None]] = column.flatten().to_numpy().view(np.uint64)
+    return out, sizes
+
 
+def _similar_sketches(percent: int):
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [near(x, y) for x, y in zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist(), strict=True)]
+            (x, n_x), (y, n_y) = _padded(batch.column("sketch_a")), _padded(batch.column("sketch_b"))
+            union = np.sort(np.concatenate([x, y], axis=1), axis=1)
+            again = np.zeros(union.shape, bool)
+            again[:, 1:] = (union[:, 1:] == union[:, :-1]) & (union[:, 1:] != LAST)
+            place = np.cumsum(~again, axis=1)
+            cut = (n_x == SKETCH) | (n_y == SKETCH)
+            both = (again & (place <= np.where(cut, SKETCH, 2 * SKETCH)[:, None])).sum(axis=1)
+            size = n_x + n_y - again.sum(axis=1)
+            keep = np.where(cut, both >= LEAST_ESTIMATE * np.minimum(size, SKETCH), 100 * both >= percent * size)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return task
@@ -137,9 +146,9 @@ def _with_leaders(placed: DataFrame, order: Column, percent: int) -> DataFrame:
     return pairs.select(F.greatest("doc_id", "first.doc_id").alias("a"), F.least("doc_id", "first.doc_id").alias("b")).distinct()
 
 
-def _open_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
+def _open_lists(lists: DataFrame, joined: DataFrame) -> DataFrame:
     """The lists whose documents are in several components so far, with these components."""
-    placed = lists.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = lists.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     several = placed.groupBy("value").agg(F.count("*").alias("docs"), F.min("component").alias("low"), F.max("component").alias("high"))
     return stored(placed.join(several.where("low != high").select("value", "docs"), "value"), "open-lists")
@@ -221,18 +230,17 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     placed = lists.withColumn("component", F.col("doc_id"))
     links = _confirmed(_with_leaders(placed, F.col("doc_id"), percent), sets, docs, words, percent)
+    joined = components(links)
     for turn in range(LEADER_ROUNDS):
-        placed = _open_lists(lists, links)
+        placed = _open_lists(lists, joined)
         chosen = F.xxhash64("value", "doc_id", F.lit(turn))
-        links = links.union(_confirmed(_with_leaders(placed, chosen, percent), sets, docs, words, percent))
-    placed = _open_lists(lists, links)
+        joined = components(joined.union(_confirmed(_with_leaders(placed, chosen, percent), sets, docs, words, percent)))
+    placed = _open_lists(lists, joined)
     pairs = _across(placed.where(F.col("docs") <= SHORT_LIST), percent)
     long = placed.where(F.col("docs") > SHORT_LIST)
     if not long.isEmpty():
         pairs = pairs.union(_across_long(long, docs, words, percent)).distinct()
-    links = links.union(_confirmed(pairs, sets, docs, words, percent))
-
-    joined = components(links).withColumnRenamed("node", "class_id")
+    joined = components(joined.union(_confirmed(pairs, sets, docs, words, percent))).withColumnRenamed("node", "class_id")
     found = classes.select(*key, "class_id").join(joined, "class_id", "left")
     found = found.select(*key, F.coalesce("component", "class_id").alias("component"))
     out = sketches.select("doc_id", *key).distinct().join(found, key, "left")
