@@ -9,18 +9,18 @@ legs alike) per timestamp; its running curve is scanned month by month
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pnlcube.functions.columns import exact_sum
+from pnlcube.functions.columns import col, exact_sum, nan_to_null
 from pnlcube.operators import curves as K
-from pnlcube.operators.matrix import MAX_WIDE_COLUMNS
 from pnlcube.operators.scan import running_curve
 from pnlcube.session import new_output_dir, read_table
-from pnlcube.sources.strategy import file_check, ingest_strategy
+from pnlcube.sources.strategy import file_check, ingest_strategy, parse_ts
 
 SERIES_KEY = ["label"]
 COMBINED_LABEL = "Combined Total"
+BLOCK_VALUES = 1000
 
 
 def strategy_series(spark: SparkSession, root: str):
@@ -81,58 +81,63 @@ def monthly_pnl(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _values(rows: DataFrame, name: str) -> list[str]:
-    """Distinct values of a pivot column, fetched as the pivot's column list; capped like any wide matrix."""
-    values = [r[0] for r in rows.select(name).distinct().orderBy(name).limit(MAX_WIDE_COLUMNS + 1).collect()]
-    if len(values) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"more than {MAX_WIDE_COLUMNS} values of {name} to align")
-    return values
+def _align(cells: DataFrame, key: str, across: str) -> DataFrame:
+    """Every value of ``key`` with every value of ``across``; ``pnl`` is null where ``cells`` has no such pair.
 
-
-def _align(cells: DataFrame, key: str, across: str, values: list[str], fill) -> DataFrame:
-    """Every ``key`` value × every value of ``across``: pivot the sparse cells, then back to long form.
-
-    The pivot is a ``groupBy(key)`` aggregate with an explicit column list, so
-    each task handles its own keys; no pair table of all keys and values is built.
+    The values of ``across`` lie in blocks of about ``BLOCK_VALUES``. Keys are
+    paired with blocks before these are taken apart, so any number of values
+    fits and only their count reaches the driver.
     """
-    if not values:
-        return cells.select(key, across, "pnl").limit(0)
-    wide = cells.groupBy(key).pivot(across, values).agg(F.first("pnl"))
-    names = wide.columns[1:]
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(n).alias(across), F.col("`" + n.replace("`", "``") + "`").alias("pnl")) for n in names])
-    )
-    out = wide.select(key, stacked.alias("_s")).select(key, f"_s.{across}", "_s.pnl")
-    if fill is not None:
-        out = out.withColumn("pnl", F.coalesce("pnl", F.lit(fill)))
-    return out
+    values = cells.select(across).distinct()
+    n_blocks = values.count() // BLOCK_VALUES + 1
+    block = F.pmod(F.xxhash64(across), F.lit(n_blocks)).cast("int")
+    blocks = values.groupBy(block.alias("_block")).agg(F.collect_list(across).alias("_values"))
+    paired = cells.select(key).distinct().withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    dense = paired.join(blocks, "_block").select(key, F.explode("_values").alias(across))
+    return dense.join(cells, [key, across], "left")
 
 
 def monthly_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Series × month matrix (gaps as 0) plus a ``Combined Total`` row per month; months in order.
-
-    The pivot runs across months, whose number is bounded by the calendar
-    span, so any number of series can be aligned.
-    """
-    rows = strategy_ingest(spark, root)
-    monthly = rows.groupBy("label", F.date_format("ts", "yyyy-MM").alias("month")).agg(
-        F.coalesce(exact_sum(F.col("pnl")), F.lit(0.0)).alias("pnl")
-    )
-    months = _values(monthly, "month")
-    dense = _align(monthly, "label", "month", months, 0.0).withColumn("is_total", F.lit(False))
+    """Series × month matrix (gaps as 0) plus a ``Combined Total`` row per month; months in order."""
+    monthly = monthly_pnl(spark, root)
+    dense = _align(monthly, "label", "month").select("label", "month", F.lit(False).alias("is_total"), F.coalesce("pnl", F.lit(0.0)).alias("pnl"))
     total = monthly.groupBy("month").agg(exact_sum(F.col("pnl")).alias("pnl")).select(
         F.lit(COMBINED_LABEL).alias("label"), "month", F.lit(True).alias("is_total"), "pnl"
     )
-    out = dense.select("label", "month", "is_total", "pnl").unionByName(total)
-    pos = spark.createDataFrame([(m, i) for i, m in enumerate(months, start=1)], "month string, position int")
-    return out.join(F.broadcast(pos), "month").select("label", "month", "is_total", "pnl", "position")
+    position = F.row_number().over(Window.orderBy("month")).alias("position")
+    months = monthly.select("month").distinct().select("month", position)  # as many rows as the calendar has months
+    return dense.unionByName(total).join(months, "month").select("label", "month", "is_total", "pnl", "position")
 
 
 def aligned_series(spark: SparkSession, root: str) -> DataFrame:
     """Every series on the union of all timestamps; null where a series has no line (or only nulls)."""
-    rows = strategy_ingest(spark, root)
-    cells = rows.groupBy("ts", "label").agg(exact_sum(F.col("pnl")).alias("pnl"))
-    return _align(cells, "ts", "label", _values(rows, "label"), None).select("ts", "label", "pnl")
+    cells = strategy_ingest(spark, root).groupBy("ts", "label").agg(exact_sum(F.col("pnl")).alias("pnl"))
+    return _align(cells, "ts", "label").select("ts", "label", "pnl")
+
+
+def strategy_correlation(spark: SparkSession, root: str, pnl_column: str = "Total_PNL") -> DataFrame:
+    """Correlation of the daily PnL of every two uploaded files that share a date.
+
+    A file's result is summed per calendar date before files meet. The
+    correlation is null with fewer than two common dates, or if either file's
+    results are all equal on them.
+    """
+    lines = read_table(spark, root, "strategy_series").select(
+        "file_name", F.to_date(parse_ts(F.col("Date"))).alias("day"), nan_to_null(col(pnl_column)).alias("pnl")
+    )
+    daily = lines.where("day is not null and pnl is not null").groupBy("file_name", "day").agg(exact_sum(F.col("pnl")).alias("pnl"))
+    a = daily.select("day", F.col("file_name").alias("file_a"), F.col("pnl").alias("a"))
+    b = daily.select("day", F.col("file_name").alias("file_b"), F.col("pnl").alias("b"))
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return (
+        a.join(b, "day")
+        .where("file_a < file_b")
+        .groupBy("file_a", "file_b")
+        .agg(
+            F.count(F.lit(1)).alias("common_days"),
+            F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))).alias("correlation"),
+        )
+    )
 
 
 def portfolio_rows(rows: DataFrame) -> DataFrame:

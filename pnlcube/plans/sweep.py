@@ -87,50 +87,92 @@ def mean_if_all_defined(name: str) -> Column:
     return F.when(F.count(c) == F.count(F.lit(1)), F.avg(c))
 
 
-def metric_heatmaps(spark: SparkSession, root: str) -> DataFrame:
-    """The nine metrics aggregated into start-time by end-time matrices per instrument and code.
-
-    Default slice of each code: the series whose sl and tp_pct equal the code's
-    first non-null values in plain text order over all its rows.
-    """
-    rows = sweep_rows(spark, root)
-    firsts = rows.groupBy("code").agg(F.min("sl").alias("_sl"), F.min("tp_pct").alias("_tp"))
-    metrics = metrics_of(filtered_sweep(rows), SERIES_KEYS, _order())
-    kept = metrics.join(firsts, "code").where(
-        (F.col("sl") == F.col("_sl")) & (F.col("tp_pct") == F.col("_tp"))
-    )
+def _metric_matrix(series: DataFrame, row_axis: str, col_axis: str) -> DataFrame:
+    """Series metrics of each instrument and code as cells of two parameters; a pair without series is 0 everywhere."""
+    means = ["avg_pnl", "std_dev", "win_rate", "win_loss_ratio", "profit_factor", "avg_drawdown"]
+    ratios = ["win_loss_ratio", "profit_factor"]
     cells = dense_cells(
-        kept,
+        series,
         ["instrument", "code"],
-        "start_time",
-        "end_time",
-        {
-            "mtm_sum": exact_sum(F.col("mtm")),
-            "avg_pnl": F.avg("avg_pnl"),
-            "std_dev": F.avg("std_dev"),
-            "win_rate": F.avg("win_rate"),
-            "win_loss_ratio": mean_if_all_defined("win_loss_ratio"),
-            "profit_factor": mean_if_all_defined("profit_factor"),
-            "avg_drawdown": F.avg("avg_drawdown"),
-            "max_dd": F.max("max_dd"),
-            "max_dd_days": F.max("max_dd_days"),
-        },
-        fill={n: 0.0 for n in ["mtm_sum", "avg_pnl", "std_dev", "win_rate", "win_loss_ratio", "profit_factor", "avg_drawdown", "max_dd"]}
-        | {"max_dd_days": 0},
+        row_axis,
+        col_axis,
+        {"mtm_sum": exact_sum(F.col("mtm"))}
+        | {n: mean_if_all_defined(n) if n in ratios else F.avg(n) for n in means}
+        | {"max_dd": F.max("max_dd"), "max_dd_days": F.max("max_dd_days")},
+        fill={n: 0.0 for n in ["mtm_sum", *means, "max_dd"]} | {"max_dd_days": 0},
         positions=False,
     )
     return cells.select(
         "instrument",
         "code",
-        F.col("row_value").alias("start_time"),
-        F.col("col_value").alias("end_time"),
+        F.col("row_value").alias(row_axis),
+        F.col("col_value").alias(col_axis),
         round_half_even(F.col("mtm_sum"), 0).alias("mtm_sum"),
-        *[round_half_even(F.col(n), 2).alias(n) for n in ["avg_pnl", "std_dev", "win_rate", "win_loss_ratio", "profit_factor", "avg_drawdown"]],
+        *[round_half_even(F.col(n), 2).alias(n) for n in means],
         round_half_even(F.col("max_dd"), 0).alias("max_dd"),
         F.col("max_dd_days").cast("bigint").alias("max_dd_days"),
     )
 
 
+def _under_first_values(rows: DataFrame, chosen: DataFrame, names: list[str]) -> DataFrame:
+    """``chosen`` rows whose parameters equal their code's first non-null values in plain text order over all ``rows``."""
+    firsts = rows.groupBy("code").agg(*[F.min(n).alias(f"_first_{n}") for n in names])
+    kept = chosen.join(firsts, "code")
+    for n in names:
+        kept = kept.where(F.col(n) == F.col(f"_first_{n}"))
+    return kept.drop(*[f"_first_{n}" for n in names])
+
+
+def metric_heatmaps(spark: SparkSession, root: str) -> DataFrame:
+    """The nine metrics aggregated into start-time by end-time matrices per instrument and code.
+
+    Default slice of each code: its first sl and tp_pct. It is taken from the
+    rows, so only series that the matrices show are sorted and measured.
+    """
+    rows = sweep_rows(spark, root)
+    kept = _under_first_values(rows, filtered_sweep(rows), ["sl", "tp_pct"])
+    return _metric_matrix(metrics_of(kept, SERIES_KEYS, _order()), "start_time", "end_time")
+
+
+def stop_target_metrics(
+    spark: SparkSession, root: str, start=SWEEP_START, end=None, dtes=SWEEP_DTES, pnl_columns=SWEEP_PNL
+) -> DataFrame:
+    """The nine metrics by stop-loss and target per instrument and code, for series with the code's first end time."""
+    rows = sweep_rows(spark, root)
+    kept = _under_first_values(rows, filtered_sweep(rows, start, end, dtes, pnl_columns), ["end_time"])
+    return _metric_matrix(metrics_of(kept, SERIES_KEYS, _order()), "sl", "tp_pct")
+
+
+REMOVED = ["none", "best", "worst", "both"]
+
+
+def sweep_robustness(
+    spark: SparkSession, root: str, start=SWEEP_START, end=None, dtes=SWEEP_DTES, pnl_columns=SWEEP_PNL
+) -> DataFrame:
+    """Every parameter set's metrics with all days, and without its best day, its worst day, or both.
+
+    A day's result is rounded to 2 decimals; of equal days the earliest counts.
+    A set with no day left has 0 rows and PnL, and null for the rest.
+    """
+    rows = filtered_sweep(sweep_rows(spark, root), start, end, dtes, pnl_columns)
+    series = Window.partitionBy(*SERIES_KEYS)
+    same_day = series.orderBy("trade_date").rangeBetween(Window.currentRow, Window.currentRow)
+    rows = rows.withColumn("_day", F.round(F.sum(F.col("p").cast("decimal(28,12)")).over(same_day), 2))
+    rows = rows.withColumn("best_date", F.min_by("trade_date", F.struct(-F.col("_day"), "trade_date")).over(series))
+    rows = rows.withColumn("worst_date", F.min_by("trade_date", F.struct("_day", "trade_date")).over(series))
+    best, worst = F.col("trade_date") == F.col("best_date"), F.col("trade_date") == F.col("worst_date")
+    stays = F.array(F.lit("none"), F.when(~best, "best"), F.when(~worst, "worst"), F.when(~best & ~worst, "both"))
+    keys = [*SERIES_KEYS, "best_date", "worst_date"]
+    measured = metrics_of(rows.withColumn("removed", F.explode(F.array_compact(stays))), [*keys, "removed"], _order())
+
+    names = [c for c in measured.columns if c not in keys and c != "removed"]
+    found = measured.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("removed", F.struct(*names)))).alias("_found"))
+    out = found.select(*keys, "_found", F.explode(F.array(*map(F.lit, REMOVED))).alias("removed"))
+    out = out.select(*SERIES_KEYS, "removed", "best_date", "worst_date", F.col("_found")[F.col("removed")].alias("_m"))
+    out = out.select(*SERIES_KEYS, "removed", "best_date", "worst_date", "_m.*")
+    return out.withColumns({"n": F.coalesce("n", F.lit(0).cast("bigint")), "mtm": F.coalesce("mtm", F.lit(0.0))})
+
+
 def _all_rows_p(spark: SparkSession, root: str) -> DataFrame:
     return sweep_rows(spark, root).withColumn("p", measure(F.col("total_pnl")))
 
@@ -304,3 +346,64 @@ def best_sets_portfolio(spark: SparkSession, root: str) -> DataFrame:
         from_micros(F.sum("_p")).alias("pnl"), F.count(F.lit(1)).alias("series_count")
     )
     return _portfolio(daily, ["series_count"])
+
+
+def walk_forward_portfolio(spark: SparkSession, root: str, look_back: int = 12) -> DataFrame:
+    """A portfolio that trades, each month, every code's best parameter set of the ``look_back`` months before.
+
+    Series are summed per month first; each monthly sum then counts towards the
+    months that look back on it, so no row is repeated. Equal sums (to 2
+    decimals) go to the first parameters in text order, nulls first.
+    """
+    daily = _all_rows_p(spark, root).where(F.col("trade_date").isNotNull()).groupBy(*SERIES_KEYS, "trade_date").agg(
+        F.sum(F.col("p").cast("decimal(28,12)")).alias("p")
+    )
+    daily = daily.withColumn("month", F.trunc("trade_date", "month"))
+    monthly = daily.groupBy(*SERIES_KEYS, "month").agg(F.sum("p").alias("p"))
+    ahead = F.explode(F.transform(F.sequence(F.lit(1), F.lit(look_back)), lambda k: F.add_months("month", k)))
+    past = monthly.select(*SERIES_KEYS, "p", ahead.alias("month")).groupBy(*SERIES_KEYS, "month").agg(F.round(F.sum("p"), 2).alias("mtm"))
+    order = [F.col("mtm").desc(), *[F.col(k).asc_nulls_first() for k in PARAM_NAMES]]
+    rank = F.row_number().over(Window.partitionBy("instrument", "code", "month").orderBy(*order))
+    best = past.withColumn("_rank", rank).where("_rank = 1")
+    keys = [*SERIES_KEYS, "month"]
+    chosen = daily.alias("d").join(best.alias("b"), [F.col(f"d.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys], "left_semi")
+    traded = chosen.groupBy("trade_date").agg(F.sum("p").cast("double").alias("pnl"), F.count(F.lit(1)).alias("series_count"))
+    return _portfolio(traded, ["series_count"])
+
+
+def neighbour_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Each parameter set's total PnL beside the sets with the same or adjacent start and end times.
+
+    Times get their rank among the code's times. Every set then adds its total
+    to the nine places around its own, where each set reads its neighbourhood:
+    one aggregate in place of a join of all pairs.
+    """
+    clock = r"^([01]?\d|2[0-3]):[0-5]\d$"
+    totals = _all_rows_p(spark, root).groupBy(*SERIES_KEYS).agg(exact_sum(F.col("p")).alias("mtm"))
+    for name in ("start", "end"):
+        text = F.col(f"{name}_time")
+        totals = totals.withColumn(f"_{name}", F.when(text.rlike(clock), F.lpad(text, 5, "0")))
+        times = totals.where(F.col(f"_{name}").isNotNull()).groupBy("instrument", "code").agg(F.array_sort(F.collect_set(f"_{name}")).alias("_times"))
+        totals = totals.join(times, ["instrument", "code"], "left")
+        totals = totals.withColumn(f"_{name}", F.array_position("_times", F.col(f"_{name}"))).drop("_times")
+    around = F.array(*map(F.lit, (-1, 0, 1)))
+    spread = totals.where("_start is not null and _end is not null")
+    for name in ("_start", "_end"):
+        spread = spread.withColumn("_step", F.explode(around)).withColumn(name, F.col(name) + F.col("_step"))
+    place = ["instrument", "code", "strategy", "sl", "tp_pct", "_start", "_end"]
+    near = spread.groupBy(*place).agg(
+        (F.count(F.lit(1)) - 1).alias("neighbours"),
+        F.min("mtm").alias("lowest"),
+        F.max("mtm").alias("highest"),
+        (exact_sum(F.col("mtm")) / F.count(F.lit(1))).alias("mean_mtm"),
+    )
+    same = [F.col(f"s.{k}").eqNullSafe(F.col(f"n.{k}")) for k in place]
+    out = totals.alias("s").join(near.alias("n"), same, "left")
+    some = F.col("neighbours") > 0
+    return out.select(
+        *[f"s.{k}" for k in SERIES_KEYS],
+        "s.mtm",
+        F.coalesce("neighbours", F.lit(0).cast("bigint")).alias("neighbours"),
+        *[F.when(some, F.col(k)).alias(k) for k in ("lowest", "highest", "mean_mtm")],
+        F.when(some, F.col("highest") - F.col("lowest")).alias("spread"),
+    )

@@ -4,7 +4,7 @@ import os
 
 import duckdb
 
-from compare import duckdb_result
+from compare import diff, duckdb_result
 from pnlcube.plans import cube_reports, quality, sweep
 from pnlcube.plans.reference_sql import reference_sql
 
@@ -71,3 +71,37 @@ def test_cube_profile_approx_rank(spark, data_dir):
         values = cube.loc[cube["pl_basis"] == r["pl_basis"], "points"].dropna().tolist()
         for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
             assert _rank_ok(values, r[name], q)
+
+
+def test_sweep_robustness_measures_the_days_left(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    keys = ["instrument", "code", "strategy", "start_time", "end_time", "sl", "tp_pct"]
+    got = sweep.sweep_robustness(spark, root).toPandas()
+    every = sweep.sweep_metrics(spark, root).toPandas()
+    whole = got[got["removed"] == "none"].drop(columns=["removed", "best_date", "worst_date"])
+    assert not diff(whole, every)
+    assert len(got) == 4 * len(every)
+
+    rows = sweep.filtered_sweep(sweep.sweep_rows(spark, root)).select(*keys, "trade_date", "p").toPandas()
+    found = {(*r[:7], r[7]): r for r in got.fillna({k: "" for k in keys}).itertuples(index=False, name=None)}
+    for key, group in rows.fillna({k: "" for k in keys}).groupby(keys):
+        days = group.groupby("trade_date")["p"].sum().round(2).sort_index()
+        best, worst = days.idxmax(), days.idxmin()
+        for removed, gone in {"best": [best], "worst": [worst], "both": [best, worst]}.items():
+            left = group[~group["trade_date"].isin(gone)]
+            r = found[(*key, removed)]
+            assert r[8:11] == (best, worst, len(left)) and abs(r[11] - left["p"].sum()) < 1e-6
+
+
+def test_stop_target_metrics_covers_the_series_of_the_first_end_time(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    cells = sweep.stop_target_metrics(spark, root).toPandas()
+    series = sweep.sweep_metrics(spark, root).toPandas()
+    first = sweep.sweep_rows(spark, root).select("code", "end_time").toPandas().dropna().groupby("code")["end_time"].min()
+    series = series[series["end_time"] == series["code"].map(first)]
+    expected = {k: g for k, g in series.fillna({"sl": "", "tp_pct": ""}).groupby(["instrument", "code", "sl", "tp_pct"])}
+    for r in cells.fillna({"sl": "", "tp_pct": ""}).itertuples():
+        group = expected.pop((r.instrument, r.code, r.sl, r.tp_pct), None)
+        assert abs(r.mtm_sum - (0 if group is None else group["mtm"].sum())) <= 0.5 + 1e-6
+        assert r.max_dd_days == (0 if group is None else group["max_dd_days"].max())
+    assert not expected
