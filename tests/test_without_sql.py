@@ -5,7 +5,7 @@ import os
 import duckdb
 
 from compare import diff, duckdb_result
-from pnlcube.plans import cube_reports, quality, sweep
+from pnlcube.plans import cube_reports, portfolio, quality, sweep
 from pnlcube.plans.reference_sql import reference_sql
 
 
@@ -105,3 +105,12 @@ def test_stop_target_metrics_covers_the_series_of_the_first_end_time(spark, data
         assert abs(r.mtm_sum - (0 if group is None else group["mtm"].sum())) <= 0.5 + 1e-6
         assert r.max_dd_days == (0 if group is None else group["max_dd_days"].max())
     assert not expected
+
+
+def test_series_align_in_any_number_and_case(spark, tmp_path):
+    lines = "CASE WHEN id % 2 = 0 THEN '2024-01-02' ELSE '2024-01-03' END AS Date"
+    name = "concat(CASE WHEN id % 2 = 0 THEN 'Alpha' ELSE 'alpha' END, id div 2, '.csv') AS file_name"
+    table = spark.range(12_000).selectExpr(name, lines, "double(id) AS Total_PNL")
+    table.write.parquet(str(tmp_path / "strategy_series.parquet"))
+    got = portfolio.aligned_series(spark, str(tmp_path))
+    assert got.selectExpr("count(*)", "count(distinct label)", "count(pnl)", "sum(pnl)").first() == (24_000, 12_000, 12_000, 71_994_000.0)
