@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pnlcube.functions.columns import col, exact_sum, nan_to_null
 from pnlcube.operators import curves as K
 from pnlcube.operators.scan import running_curve
+from pnlcube.plans.quality import kept_rows
 from pnlcube.session import new_output_dir, read_table
 from pnlcube.sources.strategy import file_check, ingest_strategy, parse_ts
 
@@ -28,9 +29,9 @@ def strategy_series(spark: SparkSession, root: str):
     return ingest_strategy(read_table(spark, root, "strategy_series"))
 
 
-def strategy_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Uploaded strategy files as one long table of named PnL series, bad dates set aside."""
-    return strategy_series(spark, root).rows
+def strategy_ingest(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Uploaded strategy files as one long table of named PnL series (lines with bad dates are written to quarantine)."""
+    return kept_rows(strategy_series(spark, root), "strategy", quarantine_dir)
 
 
 def strategy_file_check(spark: SparkSession, root: str) -> DataFrame:
@@ -54,13 +55,13 @@ def series_curves(rows: DataFrame) -> DataFrame:
 
 def strategy_equity_curve(spark: SparkSession, root: str) -> DataFrame:
     """Each series' equity, running peak, drawdown and drawdown % line by line."""
-    c = series_curves(strategy_ingest(spark, root))
+    c = series_curves(strategy_series(spark, root).rows)
     return c.select("label", "position", "ts", "pnl", "equity", "peak", "drawdown", "drawdown_pct")
 
 
 def streak_curve(spark: SparkSession, root: str) -> DataFrame:
     """Each series' running win and loss streaks, counted with the breaking row and corrected."""
-    c = series_curves(strategy_ingest(spark, root))
+    c = series_curves(strategy_series(spark, root).rows)
     return c.select(
         "label", "position", "ts", "pnl", "is_win", "win_streak", "loss_streak", "win_streak_corrected", "loss_streak_corrected"
     )
@@ -68,14 +69,14 @@ def streak_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def strategy_summary(spark: SparkSession, root: str) -> DataFrame:
     """One summary row per series: trades, average, median, volatility, rates, ratios, streaks, drawdowns."""
-    c = series_curves(strategy_ingest(spark, root))
+    c = series_curves(strategy_series(spark, root).rows)
     out = c.groupBy("label").agg(F.first("file_name").alias("file_name"), F.first("pnl_column").alias("pnl_column"), *K.summary_aggs("pnl"))
     return K.round_doubles(out, K.SUMMARY_DOUBLES)
 
 
 def monthly_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Each series' PnL per calendar month (``yyyy-MM``), unrounded."""
-    rows = strategy_ingest(spark, root)
+    rows = strategy_series(spark, root).rows
     return rows.groupBy("label", F.date_format("ts", "yyyy-MM").alias("month")).agg(
         F.coalesce(exact_sum(F.col("pnl")), F.lit(0.0)).alias("pnl")
     )
@@ -111,7 +112,7 @@ def monthly_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def aligned_series(spark: SparkSession, root: str) -> DataFrame:
     """Every series on the union of all timestamps; null where a series has no line (or only nulls)."""
-    cells = strategy_ingest(spark, root).groupBy("ts", "label").agg(exact_sum(F.col("pnl")).alias("pnl"))
+    cells = strategy_series(spark, root).rows.groupBy("ts", "label").agg(exact_sum(F.col("pnl")).alias("pnl"))
     return _align(cells, "ts", "label").select("ts", "label", "pnl")
 
 
@@ -154,7 +155,7 @@ def portfolio_curve_of(rows: DataFrame) -> DataFrame:
 
 def portfolio_curve(spark: SparkSession, root: str) -> DataFrame:
     """The unweighted portfolio of all series per timestamp: PnL, equity, peak, drawdown, streaks."""
-    c = portfolio_curve_of(strategy_ingest(spark, root))
+    c = portfolio_curve_of(strategy_series(spark, root).rows)
     return c.select("ts", "position", "pnl", "equity", "peak", "drawdown", "win_streak", "loss_streak")
 
 
@@ -173,12 +174,12 @@ def _portfolio_summary(curve: DataFrame) -> DataFrame:
 
 def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row summarising the portfolio of all series."""
-    return _portfolio_summary(portfolio_curve_of(strategy_ingest(spark, root)))
+    return _portfolio_summary(portfolio_curve_of(strategy_series(spark, root).rows))
 
 
 def portfolio_summary_corrected(spark: SparkSession, root: str) -> DataFrame:
     """Portfolio streaks as true run lengths and drawdown % against each row's own peak."""
-    c = portfolio_curve_of(strategy_ingest(spark, root))
+    c = portfolio_curve_of(strategy_series(spark, root).rows)
     out = c.agg(
         F.coalesce(F.max("win_streak_corrected"), F.lit(0)).cast("bigint").alias("max_consecutive_wins"),
         F.coalesce(F.max("loss_streak_corrected"), F.lit(0)).cast("bigint").alias("max_consecutive_losses"),

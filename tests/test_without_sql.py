@@ -114,3 +114,12 @@ def test_series_align_in_any_number_and_case(spark, tmp_path):
     table.write.parquet(str(tmp_path / "strategy_series.parquet"))
     got = portfolio.aligned_series(spark, str(tmp_path))
     assert got.selectExpr("count(*)", "count(distinct label)", "count(pnl)", "sum(pnl)").first() == (24_000, 12_000, 12_000, 71_994_000.0)
+
+
+def test_strategy_lines_with_bad_dates_are_written(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "odd")
+    portfolio.strategy_ingest(spark, root, str(tmp_path / "bad"))
+    bad = spark.read.parquet(str(tmp_path / "bad"))
+    expected = sum(r["bad_dates"] for r in portfolio.strategy_file_check(spark, root).collect())
+    assert bad.count() == expected > 0
+    assert {r["reason"] for r in bad.select("reason").distinct().collect()} == {"unparseable date"}
