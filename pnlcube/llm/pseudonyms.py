@@ -29,7 +29,7 @@ CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 PHONE = r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?![\w-])"
 INTERNATIONAL = r"(?<![\w.-])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?![\w-])"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
-SECRET = r"""(?<=(?:token|secret|password|api_key)(?: ?[=:] ?| ?[=:] ?"))[A-Za-z0-9/+_-]{12,}"""
+SECRET = r"""(?<=(?i:token|secret|password|api_key)(?: ?[=:] ?| ?[=:] ?"))[A-Za-z0-9/+_-]{12,}"""
 ANY = "|".join([EMAIL, DATE, IP, PHONE, CARD, INTERNATIONAL, ACCESS_KEY, SECRET])
 
 # Days of the 400 years from 1800 on, after which the calendar repeats: 189 * 773.

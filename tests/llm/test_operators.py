@@ -192,6 +192,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert spark.range(35).select(F.countDistinct(permuted_number(F.col("id"), 5, 7, "k", "d"))).first()[0] == 35
 
 
+def test_secrets_after_names_in_any_case(spark):
+    # Names and secrets are made up for the test.
+    names = ['TOKEN = "', "API_KEY=", "Password: ", "secret="]
+    df = spark.createDataFrame([(i, f"{n}Zx81madeUpValue07") for i, n in enumerate(names)], "doc_id int, text string")
+    for r in pseudonymised(df, "key").collect():
+        assert r.n_replaced == 1 and r.text.startswith(names[r.doc_id]) and "Zx81madeUpValue07" not in r.text
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     learn = F.col("doc_id") % 2 == 0
