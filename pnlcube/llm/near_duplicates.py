@@ -126,7 +126,9 @@ def _lists(sets: DataFrame, percent: int) -> DataFrame:
     common = values.groupBy("value").agg(F.count("*").alias("docs"))
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("docs", "value"))
     full = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    most = F.when(F.col("n") <= SKETCH, full).otherwise(SKETCH - LEAST_SHARED + 1)
+    # A whole set's partner can be larger than a sketch; the set must then do without the values cut off there.
+    cut = F.floor(F.col("n") * 100 / percent) - SKETCH + 1
+    most = F.when(F.col("n") <= SKETCH, F.greatest(full, cut)).otherwise(SKETCH - LEAST_SHARED + 1)
     return stored(
         values.join(common, "value").withColumn("rank", rank).where((F.col("rank") <= most) & (F.col("docs") > 1)).select("value", "doc_id", "n"),
         "lists",

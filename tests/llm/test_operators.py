@@ -159,6 +159,15 @@ def test_near_duplicates(docs, empty, monkeypatch):
     assert near_duplicates(empty).count() == 0
 
 
+def test_short_texts_inside_longer_copies_are_linked(spark):
+    texts = []
+    for _ in range(150):  # 31 shingles in 41: the longer text's sketch lacks some values of the shorter one
+        words = [f"w{random.getrandbits(40)}" for _ in range(45)]
+        texts += [" ".join(words[:35]), " ".join(words)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_quality_statistics(docs, empty):
     got = {r.doc_id: r for r in text_quality(docs).collect()}
     for i, t in enumerate(TEXTS):
