@@ -37,6 +37,7 @@ LEADER_ROUNDS = 2
 SHORT_LIST = 64
 BLOCK_DOCS = 1024
 WIDE_SKETCH = 256
+# The least share of the union's values, 256 at least, that both have; 7 standard deviations below 75 %.
 LEAST_WIDE_ESTIMATE = 0.55
 LAST = np.uint64((1 << 64) - 1)
 
@@ -189,7 +190,11 @@ def _alike_in_block(percent: int):
             has = np.zeros((len(docs), 1024), np.float32)
             has[owner[part], column[part] - at] = 1
             shared += has @ has.T
-        alike = shared / (sizes[:, None] + sizes - shared)
+        # Each pair is compared up to where the shorter of its sketches ends, so that both are whole there.
+        values, ends = wide.flatten().to_numpy().view(np.uint64), np.cumsum(sizes)
+        last = np.where(n > WIDE_SKETCH, values[ends - 1], LAST)
+        within = np.stack([np.searchsorted(values[end - size : end], last, "right") for size, end in zip(sizes, ends, strict=True)])
+        alike = shared / (within + within.T - shared)
         whole = n <= WIDE_SKETCH
         near = alike >= np.where(whole[:, None] & whole, percent / 100 - 1e-4, LEAST_WIDE_ESTIMATE)
         a, b = np.nonzero(near & (component[:, None] != component) & (docs[:, None] > docs))

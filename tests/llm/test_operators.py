@@ -7,12 +7,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pnlcube.llm.decontamination import benchmark_matches
 from pnlcube.llm.languages import language_spans, learn_languages
-from pnlcube.llm.near_duplicates import near_duplicates
+from pnlcube.llm.near_duplicates import _alike_in_block, near_duplicates
 from pnlcube.llm.packing import hilbert_keys, pack_documents
 from pnlcube.llm.pseudonyms import permuted_number, pseudonymised
 from pnlcube.llm.quality import text_quality
@@ -168,6 +169,17 @@ def test_short_texts_inside_longer_copies_are_linked(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_long_lists_keep_texts_inside_longer_copies():
+    rng, sketches = np.random.default_rng(3), []
+    for _ in range(150):
+        longer = rng.integers(0, 1 << 64, 4000, np.uint64)
+        sketches += [np.sort(s)[:256].view(np.int64) for s in (longer[:3000], longer)]
+    ids = np.arange(len(sketches))
+    block = pa.table({"doc_id": ids, "component": ids, "n": np.tile([3000, 4000], 150), "wide": pa.array(sketches, pa.list_(pa.int64()))})
+    found = _alike_in_block(75)(block)
+    assert set(zip(found["a"].to_pylist(), found["b"].to_pylist(), strict=True)) == {(i + 1, i) for i in range(0, len(ids), 2)}
+
+
 def test_quality_statistics(docs, empty):
     got = {r.doc_id: r for r in text_quality(docs).collect()}
     for i, t in enumerate(TEXTS):
