@@ -5,9 +5,11 @@ as many as the largest power of two below 80 % of its length. Windows of the
 same size slide over every document word by word. A fingerprint has four blocks
 of 16 bits; any two within ``RADIUS`` bits differ by one bit at most in some
 block, so an index of all blocks and their one-bit neighbours finds every such
-pair. A candidate place is then compared in full: the weighted Jaccard
-similarity (each shingle counts as often as it occurs) between the item's
-shingles and those of as many document words.
+pair. Changes at both ends of an item can put both fingerprints out of reach, so
+all runs of ``RUN`` words of an item are indexed as well: a place of 75 %
+similarity always has such a run unchanged. A candidate place is then compared
+in full: the weighted Jaccard similarity (each shingle counts as often as it
+occurs) between the item's shingles and those of as many document words.
 
 The benchmark is taken in parts of ``PART_ITEMS`` items, each small enough to
 be sent to every task.
@@ -28,6 +30,7 @@ WORDS = 5
 PERCENT = 75
 RADIUS = 7
 LONGEST_WINDOW = 128
+RUN = 8
 PART_ITEMS = 5000
 
 MATCHES = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64())])
@@ -89,9 +92,34 @@ class ItemIndex:
                 np.cumsum(np.bincount(near, minlength=1 << 16), out=starts[1:])
                 blocks.append((starts, (order // len(_NEAR)).astype(np.int32)))
             self.sizes[size] = (prints, where, blocks)
-
-    def candidates(self, counts: _Counts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """First word and item of every place whose fingerprint is within the radius of the item's."""
+        runs = [shingles(h, RUN) if len(h) >= RUN else np.zeros(0, U) for _, h in items]
+        keys = np.concatenate([np.zeros(0, U), *runs])
+        order = np.argsort(keys, kind="stable")
+        lengths = np.array([len(r) for r in runs], np.int64)
+        at = np.arange(len(keys)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        self.run_where = np.stack([at, np.repeat(np.arange(len(items)), lengths)], 1)[order]
+        self.runs, self.run_starts, self.run_counts = np.unique(keys[order], return_index=True, return_counts=True)
+        self.run_ends = np.zeros(1 << 20, bool)
+        self.run_ends[self.runs & U((1 << 20) - 1)] = True
+
+    def run_places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First word and item of every place that has a run of words in common with the item."""
+        runs = shingles(hashes, RUN) if len(hashes) >= RUN else np.zeros(0, U)
+        at = np.flatnonzero(self.run_ends[runs & U((1 << 20) - 1)])
+        row = np.searchsorted(self.runs, runs[at])
+        known = row < len(self.runs)
+        at, row = at[known], row[known]
+        same = self.runs[row] == runs[at]
+        at, row = at[same], row[same]
+        n = self.run_counts[row]
+        nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        where = self.run_where[np.repeat(self.run_starts[row], n) + nth]
+        return np.repeat(at, n) - where[:, 0], where[:, 1]
+
+    def candidates(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """First word and item of every place that has a fingerprint within the radius of the item's, or a run in common."""
+        counts = _Counts(hashes)
+        yield self.run_places(hashes)
         for size, (prints, where, blocks) in self.sizes.items():
             windows = counts.fingerprints(size)
             for b, (starts, rows) in enumerate(blocks):
@@ -117,8 +145,8 @@ def _search(index, words: int, percent: int):
         for part in sliced(batches):
             found = Texts(part.column("text")).words()
             h, ids = found.hashes(), part.column("doc_id").to_numpy()
-            pairs = [np.stack(x, 1) for x in items.candidates(_Counts(h))]
-            places = np.unique(np.concatenate(pairs), axis=0) if pairs else np.zeros((0, 2), np.int64)
+            pairs = [np.stack(x, 1) for x in items.candidates(h)]
+            places = np.unique(np.concatenate(pairs), axis=0)
             best: dict[tuple[int, int], tuple[float, int]] = {}
             for at, i in places.tolist():
                 n = len(items.items[i][1])

@@ -200,6 +200,14 @@ def test_benchmark_items_are_found(spark, docs, empty):
     assert benchmark_matches(empty, items).count() == 0
 
 
+def test_benchmark_items_with_changed_outer_words_are_found(spark):
+    texts = [prose(n) for n in range(18, 40) for _ in range(10)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    quoted = [(i, f'{prose(30)} "{t}" {prose(30)}') for i, t in enumerate(texts)]
+    found = {(r.doc_id, r.item_id) for r in benchmark_matches(spark.createDataFrame(quoted, "doc_id long, text string"), items).collect()}
+    assert found == {(i, i) for i in range(len(texts))}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # All of these are made up for the test.
     texts = ["card 4111 1111 1111 1111", "again 4111 1111 1111 1111, not 4111 1111 1111 1112", "jo.doe7@example.com on 2021-02-28", "2021-02-30 and 300.1.1.1", None, ""]
