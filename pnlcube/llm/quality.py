@@ -4,9 +4,12 @@ Spark counts the byte 4-grams of all documents by language, over 64 classes of
 bytes, so a language has 2**24 of them at most. They become a modified
 Kneser-Ney model, held as sorted arrays of n-gram keys with their log
 probabilities. A document's perplexity must lie inside the band of its
-language, which is set from the perplexities of all its documents: text that
+language, which is set from the perplexities of its documents: text that
 the language makes far less likely (symbols between words, capitals, tables) is
 above it, text that repeats the commonest patterns is below.
+
+Of texts that are largely alike, the model and the bands count one only, so that
+a text with many copies doesn't decide what is usual in its language.
 """
 
 from __future__ import annotations
@@ -28,6 +31,12 @@ BAND_BELOW = 6.0
 BAND_ABOVE = 8.0
 LEAST_WIDTH = 0.05
 
+# Texts that share the least hash of their shingles in one of so many classes count as alike.
+SHINGLE_WORDS = 5
+HASH_CLASSES = 4
+LAST = np.uint64((1 << 64) - 1)
+
+LIKENESS = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), ("least", pa.list_(pa.int64()))])
 COUNTS = pa.schema([("lang", pa.string()), ("gram", pa.int64()), ("n", pa.int64())])
 STATISTICS = pa.schema(
     [
@@ -57,6 +66,34 @@ LETTER = (CLASS <= 26) | (CLASS >= 40)
 SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 
+def _likeness(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The least shingle hash of each class in every text; of a text too short for shingles, the hash of all of it."""
+    for part in sliced(batches):
+        texts = Texts(part.column("text"))
+        words = texts.words()
+        h, n = words.hashes(), np.diff(words.bounds)
+        least = np.full((len(texts), HASH_CLASSES), LAST, np.uint64)
+        if len(h) >= SHINGLE_WORDS:
+            found = np.full(len(h), LAST, np.uint64)
+            found[: len(h) - SHINGLE_WORDS + 1] = shingles(h, SHINGLE_WORDS)
+            found[np.repeat(words.bounds[1:], n) - np.arange(len(h)) < SHINGLE_WORDS] = LAST
+            for k in range(HASH_CLASSES):
+                mine = np.where(found % np.uint64(HASH_CLASSES) == k, found, LAST)
+                least[n > 0, k] = np.minimum.reduceat(mine, words.bounds[:-1][n > 0])
+        short = n < SHINGLE_WORDS
+        least[short, 0] = texts.span_hashes(texts.bounds[:-1], texts.bounds[1:])[short]
+        some = least != LAST
+        bounds = np.concatenate([[0], np.cumsum(some.sum(1))]).astype(np.int32)
+        yield pa.record_batch([part.column("doc_id"), part.column("lang"), pa.ListArray.from_arrays(bounds, least[some].view(np.int64))], schema=LIKENESS)
+
+
+def _unlike(likeness: DataFrame) -> DataFrame:
+    """``doc_id`` of texts that come first, by id, among all that share any of their least hashes."""
+    values = likeness.select("lang", F.explode("least").alias("value"), F.struct("doc_id", F.size("least").alias("n")).alias("doc"))
+    first = values.groupBy("lang", "value").agg(F.min("doc").alias("doc"))
+    return first.groupBy("doc").agg(F.count("*").alias("times")).where("times = doc.n").select("doc.doc_id")
+
+
 def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The 4-gram that ends at each byte, and whether it lies in one text."""
     c = CLASS[texts.data]
@@ -218,11 +255,15 @@ def text_quality(docs: DataFrame) -> DataFrame:
     of their own. Other columns are ignored; an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.col("lang").cast("string").alias("lang"))
-    models = docs.sparkSession.sparkContext.broadcast(language_models(docs))
+    likeness = stored(in_batches(docs, _likeness, LIKENESS), "likeness")
+    unlike = stored(_unlike(likeness), "unlike-texts")
+    models = docs.sparkSession.sparkContext.broadcast(language_models(docs.join(unlike, "doc_id", "left_semi")))
     found = stored(in_batches(docs, _measure(models), STATISTICS), "text-quality")
     repeated = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     found = found.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | repeated)
-    usual = found.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("bits", [0.1, 0.5], 10_000).alias("q"))
+    usual = found.where(~F.col("base_failed"))
+    usual = usual.join(_unlike(likeness.join(usual.select("doc_id"), "doc_id", "left_semi")), "doc_id", "left_semi")
+    usual = usual.groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("bits", [0.1, 0.5], 10_000).alias("q"))
     width = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(LEAST_WIDTH))
     bands = usual.select("of", (F.col("q")[1] - BAND_BELOW * width).alias("low"), (F.col("q")[1] + BAND_ABOVE * width).alias("high"))
     placed = found.join(bands, F.col("lang").eqNullSafe(F.col("of")), "left")

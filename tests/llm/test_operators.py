@@ -193,6 +193,18 @@ def test_quality_statistics(docs, empty):
     assert text_quality(empty).count() == 0
 
 
+@pytest.mark.parametrize("edits", [0, 3])
+def test_copies_do_not_widen_the_quality_band(spark, edits):
+    # The damaged texts are made up for the test: three in ten characters are replaced.
+    good = [prose(100) for _ in range(400)]
+    damaged = ["".join(c if random.random() < 0.7 else random.choice("#*$%&|<>XQZ0147") for c in prose(100)) for _ in range(5)]
+    copied = " ".join(random.choices(VOCABULARY[:60], k=120))
+    texts = damaged + good + [edited(copied, edits) for _ in range(160)]
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in text_quality(df).where("kept").collect()}
+    assert not kept & set(range(5)) and kept >= set(range(5, 405))
+
+
 def test_benchmark_items_are_found(spark, docs, empty):
     items = spark.createDataFrame([(1, PASSAGE), (2, prose(40)), (3, None), (4, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in benchmark_matches(docs, items).collect()}
