@@ -14,8 +14,10 @@ back to all its documents by the text's SHA-256.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,13 +46,6 @@ SCORED = pa.schema([("text_key", pa.binary()), ("n_best", pa.int64()), ("count_s
 UNCOMMON = pa.schema([("text_key", pa.binary()), ("pair", pa.int64()), ("links", pa.int64())])
 
 
-def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Groups of two lists of token lengths over the same bytes, as the numbers of tokens in each list up to a common end."""
-    ends_a, ends_b = np.cumsum(a), np.cumsum(b)
-    common = np.intersect1d(ends_a, ends_b)
-    return list(zip((np.searchsorted(ends_a, common) + 1).tolist(), (np.searchsorted(ends_b, common) + 1).tolist(), strict=True))
-
-
 class Aligner:
     """Aligned tokens of texts, kept by chunk.
 
@@ -64,10 +59,8 @@ class Aligner:
 
         self.a = ChunkEncoder(byte_level, True)
         self.a.tokenizer.encode_special_tokens = True
-        byte_of = {chr(c): b for b, c in self.a.characters.items()}
-        self.a_bytes = {
-            i: bytes(byte_of.get(c, ord(c) & 255) for c in token) for token, i in self.a.tokenizer.get_vocab().items()
-        }
+        # A character of a byte-level token stands for one byte.
+        self.a_size = {i: len(token) for token, i in self.a.tokenizer.get_vocab().items()}
         self.b = SentencePieceProcessor(model_file=piece_level)
         self.n_pieces = self.b.get_piece_size()
         self.b_bytes = [
@@ -86,43 +79,54 @@ class Aligner:
         starts = np.concatenate([np.zeros(1, np.int64), ends[:-1]])[: len(ends)]
         return starts, ends, np.searchsorted(starts, texts.bounds)
 
-    def aligned(self, chunk: bytes) -> tuple:
+    def aligned(self, chunk: bytes, text: str, b: list[int]) -> tuple:
         """Numbers of tokens of A and B, groups and links, the groups as text, and linked id pairs with their number.
 
-        None in place of the text if a tokenizer doesn't give the chunk's bytes back.
+        ``b`` has the ids of B. None stands in place of the text if they don't give the chunk's bytes back.
         """
-        text = chunk.decode()
         a = self.a.ids(text)
-        # The library adds the first space itself and gives nothing at all for an empty text.
-        b = self.b.encode(text[1:]) if len(text) > 1 else [self.b.piece_to_id("▁")]
-        bytes_a, bytes_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(bytes_a) != chunk or b"".join(bytes_b) != chunk:
-            return 0, 0, 0, 0, None, np.zeros(0, np.int64), np.zeros(0, np.int64)
-        written, pairs, links, at_a, at_b = [], [], [], 0, 0
-        groups = align([len(x) for x in bytes_a], [len(x) for x in bytes_b])
-        for end_a, end_b in groups:
-            in_a, in_b = a[at_a:end_a], b[at_b:end_b]
-            written.append(f"{','.join(map(str, in_a))}|{','.join(map(str, in_b))}")
-            ids_a, n_a = np.unique(np.array(in_a, np.int64), return_counts=True)
-            ids_b, n_b = np.unique(np.array(in_b, np.int64), return_counts=True)
-            pairs.append(np.add.outer(ids_a * self.n_pieces, ids_b).ravel())
-            links.append(np.multiply.outer(n_a, n_b).ravel())
-            at_a, at_b = end_a, end_b
-        links_of = np.concatenate(links)
-        return len(a), len(b), len(groups), int(links_of.sum()), ";".join(written).encode(), np.concatenate(pairs), links_of
+        bytes_b = [self.b_bytes[i] for i in b]
+        if b"".join(bytes_b) != chunk:
+            return 0, 0, 0, 0, None, (), ()
+        written, links = [], {}
+        i, j, begin_a, begin_b, end_a, end_b = 0, 0, 0, 0, 0, 0
+        while i < len(a):
+            end_a += self.a_size[a[i]]
+            i += 1
+            while end_b < end_a:
+                end_b += len(bytes_b[j])
+                j += 1
+            if end_a != end_b:
+                continue
+            if i - begin_a == 1 == j - begin_b:
+                written.append(f"{a[begin_a]}|{b[begin_b]}")
+                pair = a[begin_a] * self.n_pieces + b[begin_b]
+                links[pair] = links.get(pair, 0) + 1
+            else:
+                in_a, in_b = a[begin_a:i], b[begin_b:j]
+                written.append(f"{','.join(map(str, in_a))}|{','.join(map(str, in_b))}")
+                of_b = Counter(in_b).items()
+                for id_a, n_a in Counter(in_a).items():
+                    for id_b, n_b in of_b:
+                        pair = id_a * self.n_pieces + id_b
+                        links[pair] = links.get(pair, 0) + n_a * n_b
+            begin_a, begin_b = i, j
+        return len(a), len(b), len(written), sum(links.values()), ";".join(written).encode(), tuple(links), tuple(links.values())
 
     def records(self, texts: Texts, start: np.ndarray, end: np.ndarray) -> tuple[list[tuple], np.ndarray]:
         """The distinct chunks' records, and each chunk's place among them."""
         hashes, first, back = np.unique(texts.span_hashes(start, end), return_index=True, return_inverse=True)
         if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
-        out = []
-        for h, a, b in zip(hashes.tolist(), start[first].tolist(), end[first].tolist(), strict=True):
-            record = self.known.get(h)
-            if record is None:
-                record = self.known[h] = self.aligned(texts.data[a:b].tobytes())
-            out.append(record)
-        return out, back
+        data, hashes = texts.data.tobytes(), hashes.tolist()
+        new = {h: data[a:b] for h, a, b in zip(hashes, start[first].tolist(), end[first].tolist(), strict=True) if h not in self.known}
+        plain = [chunk.decode() for chunk in new.values()]
+        # The library adds the first space itself, and gives nothing at all for an empty text.
+        ids = self.b.encode([text[1:] for text in plain], num_threads=1)
+        lone = [self.b.piece_to_id("▁")]
+        for h, chunk, text, b in zip(new, new.values(), plain, ids, strict=True):
+            self.known[h] = self.aligned(chunk, text, b or lone)
+        return [self.known[h] for h in hashes], back
 
 
 @lru_cache(maxsize=1)
@@ -153,11 +157,12 @@ def _aligned(byte_level: str, piece_level: str):
             ]
             # All chunks' id pairs, then each text's distinct ones with their links added up.
             sizes = np.array([len(r[5]) for r in records])
+            flat = [np.fromiter(chain.from_iterable(r[i] for r in records), np.int64, sizes.sum()) for i in (5, 6)]
             begins = np.cumsum(sizes) - sizes
             n = sizes[at] * whole[text_of]
             take = np.repeat(begins[at] - (np.cumsum(n) - n), n) + np.arange(n.sum())
             text = np.repeat(text_of, n)
-            pairs, links = (np.concatenate([r[i] for r in records])[take] for i in (5, 6))
+            pairs, links = (x[take] for x in flat)
             sort = np.lexsort((pairs, text))
             text, pairs, links = text[sort], pairs[sort], links[sort]
             fresh = np.ones(len(sort), bool)
