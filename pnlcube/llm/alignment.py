@@ -14,10 +14,9 @@ back to all its documents by the text's SHA-256.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,8 @@ PIECE_LEVEL = "piece_bpe_32k.model"
 COMMON = 1 << 19
 # A text with more than this share of all documents is joined by broadcast; there can be at most 1000 such texts.
 HOT_SHARE = 1 / 1000
-CACHED_CHUNKS = 400_000
+# Groups with more links than this are counted by distinct ids.
+LARGE_GROUP = 4096
 SPACE = 32
 
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
@@ -46,87 +46,120 @@ SCORED = pa.schema([("text_key", pa.binary()), ("n_best", pa.int64()), ("count_s
 UNCOMMON = pa.schema([("text_key", pa.binary()), ("pair", pa.int64()), ("links", pa.int64())])
 
 
-class Aligner:
-    """Aligned tokens of texts, kept by chunk.
+class PieceEncoder(ChunkEncoder):
+    """Piece ids of texts that begin with a space, kept by chunk as in ``ChunkEncoder``.
 
-    A chunk begins at a space that follows another character. Neither
-    tokenizer has a token across such a place, so a text's groups are those of
-    its chunks, and a chunk met before needs no new work.
+    A chunk begins at a space that follows another character, since no piece
+    goes across such a place.
     """
 
-    def __init__(self, byte_level: str, piece_level: str):
+    def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
-        self.a = ChunkEncoder(byte_level, True)
-        self.a.tokenizer.encode_special_tokens = True
-        # A character of a byte-level token stands for one byte.
-        self.a_size = {i: len(token) for token, i in self.a.tokenizer.get_vocab().items()}
-        self.b = SentencePieceProcessor(model_file=piece_level)
-        self.n_pieces = self.b.get_piece_size()
-        self.b_bytes = [
-            bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-            for i, p in enumerate(map(self.b.id_to_piece, range(self.n_pieces)))
-        ]
-        self.known: dict[int, tuple] = {}
+        self.model = SentencePieceProcessor(model_file=path)
+        self.n_pieces = self.model.get_piece_size()
+        self.lone_space = [self.model.piece_to_id("▁")]
+        self.keeps_spaces = True
+        self._clear()
 
-    def chunks(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where chunks begin and end, and the bounds of each text's chunks."""
-        _, ends, _ = self.a.chunks(texts)
-        last = np.zeros(len(texts.data) + 1, bool)
-        last[texts.bounds] = True
-        following = np.append(texts.data, SPACE)[ends]
-        ends = ends[last[ends] | (following == SPACE)]
-        starts = np.concatenate([np.zeros(1, np.int64), ends[:-1]])[: len(ends)]
-        return starts, ends, np.searchsorted(starts, texts.bounds)
-
-    def aligned(self, chunk: bytes, text: str, b: list[int]) -> tuple:
-        """Numbers of tokens of A and B, groups and links, the groups as text, and linked id pairs with their number.
-
-        ``b`` has the ids of B. None stands in place of the text if they don't give the chunk's bytes back.
-        """
-        a = self.a.ids(text)
-        bytes_b = [self.b_bytes[i] for i in b]
-        if b"".join(bytes_b) != chunk:
-            return 0, 0, 0, 0, None, (), ()
-        written, links = [], {}
-        i, j, begin_a, begin_b, end_a, end_b = 0, 0, 0, 0, 0, 0
-        while i < len(a):
-            end_a += self.a_size[a[i]]
-            i += 1
-            while end_b < end_a:
-                end_b += len(bytes_b[j])
-                j += 1
-            if end_a != end_b:
-                continue
-            if i - begin_a == 1 == j - begin_b:
-                written.append(f"{a[begin_a]}|{b[begin_b]}")
-                pair = a[begin_a] * self.n_pieces + b[begin_b]
-                links[pair] = links.get(pair, 0) + 1
-            else:
-                in_a, in_b = a[begin_a:i], b[begin_b:j]
-                written.append(f"{','.join(map(str, in_a))}|{','.join(map(str, in_b))}")
-                of_b = Counter(in_b).items()
-                for id_a, n_a in Counter(in_a).items():
-                    for id_b, n_b in of_b:
-                        pair = id_a * self.n_pieces + id_b
-                        links[pair] = links.get(pair, 0) + n_a * n_b
-            begin_a, begin_b = i, j
-        return len(a), len(b), len(written), sum(links.values()), ";".join(written).encode(), tuple(links), tuple(links.values())
-
-    def records(self, texts: Texts, start: np.ndarray, end: np.ndarray) -> tuple[list[tuple], np.ndarray]:
-        """The distinct chunks' records, and each chunk's place among them."""
-        hashes, first, back = np.unique(texts.span_hashes(start, end), return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
-        data, hashes = texts.data.tobytes(), hashes.tolist()
-        new = {h: data[a:b] for h, a, b in zip(hashes, start[first].tolist(), end[first].tolist(), strict=True) if h not in self.known}
-        plain = [chunk.decode() for chunk in new.values()]
+    def ids(self, text: str) -> list[int]:
         # The library adds the first space itself, and gives nothing at all for an empty text.
-        ids = self.b.encode([text[1:] for text in plain], num_threads=1)
-        lone = [self.b.piece_to_id("▁")]
-        for h, chunk, text, b in zip(new, new.values(), plain, ids, strict=True):
-            self.known[h] = self.aligned(chunk, text, b or lone)
-        return [self.known[h] for h in hashes], back
+        return self.model.encode(text[1:]) or self.lone_space
+
+    def chunks(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        begins = texts.data == SPACE
+        begins[1:] &= texts.data[:-1] != SPACE
+        starts = np.flatnonzero(begins | texts.document_starts())
+        return starts, np.append(starts[1:], len(texts.data)), np.searchsorted(starts, texts.bounds)
+
+
+class Aligned(NamedTuple):
+    """Tokens of a slice's texts, in groups that end where tokens of both tokenizers end.
+
+    ``ids`` and ``group`` have one entry per token, ``first`` and ``n`` one per
+    group, each for A and for B; ``text`` is the text of a group.
+    """
+
+    ids: tuple[np.ndarray, np.ndarray]
+    group: tuple[np.ndarray, np.ndarray]
+    first: tuple[np.ndarray, np.ndarray]
+    n: tuple[np.ndarray, np.ndarray]
+    text: np.ndarray
+
+
+class Aligner:
+    """Both tokenizers, and what their ids stand for."""
+
+    def __init__(self, byte_level: str, piece_level: str):
+        self.a, self.b = ChunkEncoder(byte_level, True), PieceEncoder(piece_level)
+        self.a.tokenizer.encode_special_tokens = True
+        # A character of a byte-level token stands for one byte.
+        vocabulary = self.a.tokenizer.get_vocab()
+        self.a_size = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.a_size[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        model = self.b.model
+        pieces = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(map(model.id_to_piece, range(self.b.n_pieces)))]
+        self.b_size = np.array([len(p) for p in pieces])
+        self.b_start = np.cumsum(self.b_size) - self.b_size
+        self.b_bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        # How ids are written inside a group and at its end, A before B.
+        self.written = [f"{i}{mark}" for n, end in ((len(self.a_size), "|"), (self.b.n_pieces, ";")) for i in range(n) for mark in (",", end)]
+
+    def align(self, texts: Texts) -> Aligned:
+        """Groups of all texts but those whose bytes B doesn't give back."""
+        (a, bounds_a), (b, bounds_b) = self.a.encode(texts), self.b.encode(texts)
+        size = self.b_size[b]
+        before = np.cumsum(size) - size
+        total = np.diff(np.append(before, size.sum())[bounds_b])
+        text_a, text_b = (np.repeat(np.arange(len(texts)), np.diff(x)) for x in (bounds_a, bounds_b))
+        whole = total == texts.sizes
+        begin = before - np.append(before, size.sum())[bounds_b[:-1]][text_b] + texts.bounds[:-1][text_b]
+        some = whole[text_b]
+        step = np.arange(size[some].sum()) - np.repeat(np.cumsum(size[some]) - size[some], size[some])
+        differs = self.b_bytes[np.repeat(self.b_start[b[some]], size[some]) + step] != texts.data[np.repeat(begin[some], size[some]) + step]
+        whole[np.repeat(text_b[some], size[some])[differs]] = False
+
+        end_a = np.cumsum(self.a_size[a])
+        keep_a, keep_b = whole[text_a], whole[text_b]
+        ids, ends = (a[keep_a].astype(np.int64), b[keep_b].astype(np.int64)), (end_a[keep_a], (begin + size)[keep_b])
+        common = np.intersect1d(*ends, assume_unique=True)
+        group = tuple(np.searchsorted(common, e) for e in ends)
+        n = tuple(np.bincount(g, minlength=len(common)) for g in group)
+        return Aligned(ids, group, tuple(np.cumsum(x) - x for x in n), n, np.searchsorted(texts.bounds, common) - 1)
+
+    def checksums(self, found: Aligned, n_texts: int) -> list[str]:
+        """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; empty for a text without groups."""
+        (ids_a, ids_b), (group_a, group_b), (first_a, first_b), (n_a, n_b), text = found
+        last = [at - first[g] == n[g] - 1 for at, g, first, n in ((np.arange(len(ids_a)), group_a, first_a, n_a), (np.arange(len(ids_b)), group_b, first_b, n_b))]
+        codes = np.zeros(len(ids_a) + len(ids_b), np.int64)
+        codes[np.arange(len(ids_a)) + first_b[group_a]] = 2 * ids_a + last[0]
+        codes[np.arange(len(ids_b)) + (first_a + n_a)[group_b]] = 2 * (ids_b + len(self.a_size)) + last[1]
+        words = list(map(self.written.__getitem__, codes.tolist()))
+        cuts = np.append(first_a + first_b, len(codes))[np.searchsorted(text, np.arange(n_texts + 1))].tolist()
+        return [hashlib.sha256("".join(words[a:b])[:-1].encode()).hexdigest() if b > a else "" for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+    def links(self, found: Aligned, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bounds of each text's distinct linked id pairs, the pairs, and the number of links of each."""
+        (ids_a, ids_b), (group_a, _), (first_a, first_b), (n_a, n_b), text = found
+        large = n_a * n_b > LARGE_GROUP
+        times = np.where(large, 0, n_b)[group_a]
+        of_b = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first_b[group_a], times)
+        keys = np.repeat(text[group_a] * self.b.n_pieces * len(self.a_size) + ids_a * self.b.n_pieces, times) + ids_b[of_b]
+        keys, counts = np.unique(keys, return_counts=True)
+        if large.any():
+            # In a large group, distinct ids are paired, not their occurrences.
+            held = [(keys, counts)]
+            for g in np.flatnonzero(large).tolist():
+                a, times_a = np.unique(ids_a[first_a[g] : first_a[g] + n_a[g]], return_counts=True)
+                b, times_b = np.unique(ids_b[first_b[g] : first_b[g] + n_b[g]], return_counts=True)
+                pairs = np.add.outer(a * self.b.n_pieces, b).ravel() + text[g] * self.b.n_pieces * len(self.a_size)
+                held.append((pairs, np.multiply.outer(times_a, times_b).ravel()))
+            every, numbers = (np.concatenate(x) for x in zip(*held, strict=True))
+            keys, back = np.unique(every, return_inverse=True)
+            counts = np.zeros(len(keys), np.int64)
+            np.add.at(counts, back, numbers)
+        text_of, pairs = np.divmod(keys, self.b.n_pieces * len(self.a_size))
+        return np.searchsorted(text_of, np.arange(n_texts + 1)), pairs, counts
 
 
 @lru_cache(maxsize=1)
@@ -144,34 +177,14 @@ def _aligned(byte_level: str, piece_level: str):
         both = aligner(byte_level, piece_level)
         for part in sliced(batches, "spaced"):
             texts = Texts(part.column("spaced"))
-            start, end, bounds = both.chunks(texts)
-            records, at = both.records(texts, start, end)
-            text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
-            known = np.array([r[4] is not None for r in records])
-            whole = np.bincount(text_of, ~known[at], len(texts)) == 0
-            sums = [np.bincount(text_of, np.array([r[i] for r in records])[at], len(texts)).astype(np.int64) * whole for i in range(4)]
-            written, order = [r[4] for r in records], at.tolist()
-            digests = [
-                hashlib.sha256(b";".join([written[i] for i in order[a:b]])).hexdigest() if ok else ""
-                for a, b, ok in zip(bounds[:-1].tolist(), bounds[1:].tolist(), whole.tolist(), strict=True)
-            ]
-            # All chunks' id pairs, then each text's distinct ones with their links added up.
-            sizes = np.array([len(r[5]) for r in records])
-            flat = [np.fromiter(chain.from_iterable(r[i] for r in records), np.int64, sizes.sum()) for i in (5, 6)]
-            begins = np.cumsum(sizes) - sizes
-            n = sizes[at] * whole[text_of]
-            take = np.repeat(begins[at] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            text = np.repeat(text_of, n)
-            pairs, links = (x[take] for x in flat)
-            sort = np.lexsort((pairs, text))
-            text, pairs, links = text[sort], pairs[sort], links[sort]
-            fresh = np.ones(len(sort), bool)
-            fresh[1:] = (text[1:] != text[:-1]) | (pairs[1:] != pairs[:-1])
-            at_fresh = np.flatnonzero(fresh)
-            total = np.add.reduceat(links, at_fresh) if len(at_fresh) else links
-            cuts = np.searchsorted(text[at_fresh], np.arange(len(texts) + 1))
-            columns = [part.column("text_key"), part.column("copies"), *sums, pa.array(digests), _lists(cuts, pairs[at_fresh]), _lists(cuts, total)]
-            yield pa.record_batch(columns, schema=ALIGNED)
+            found = both.align(texts)
+            per_group = [*found.n, np.ones(len(found.text), np.int64), found.n[0] * found.n[1]]
+            sums = [np.zeros(len(texts), np.int64) for _ in per_group]
+            for total, values in zip(sums, per_group, strict=True):
+                np.add.at(total, found.text, values)
+            bounds, pairs, links = both.links(found, len(texts))
+            digests = pa.array(both.checksums(found, len(texts)), pa.string())
+            yield pa.record_batch([part.column("text_key"), part.column("copies"), *sums, digests, _lists(bounds, pairs), _lists(bounds, links)], schema=ALIGNED)
 
     return task
 
