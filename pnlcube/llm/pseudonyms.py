@@ -22,7 +22,7 @@ ROUNDS = 8
 # Used where the caller gives no key, so that results can be compared between runs.
 OPEN_KEY = "pseudonyms"
 
-EMAIL = r"(?<![\w.+%-])[A-Za-z0-9][\w.+%-]{0,63}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![\w.+%-])[A-Za-z0-9][\w.+%-]{0,63}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"

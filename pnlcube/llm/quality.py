@@ -184,6 +184,8 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _repeated_lines(texts: Texts, words) -> np.ndarray:
     """Lines with a word that equal an earlier line of their text, by text."""
+    if not len(words):
+        return np.zeros(len(texts), np.int64)
     breaks = np.flatnonzero(texts.data == 10)
     starts = np.sort(np.concatenate([texts.bounds[:-1], breaks + 1]), kind="stable")
     text = np.searchsorted(texts.bounds[1:], starts, "right")

@@ -109,6 +109,12 @@ def _fitted(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
+def chosen_labels(labels: DataFrame, most_toxic: int = TOXIC_ROWS, most_ordinary: int = ORDINARY_ROWS) -> DataFrame:
+    """At most ``most_toxic`` rows with ``toxic`` = 1 and ``most_ordinary`` with 0, chosen by hash of ``doc_id``."""
+    chosen = [labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for y, n in ((1, most_toxic), (0, most_ordinary))]
+    return chosen[0].union(chosen[1])
+
+
 def learn_toxicity(labelled: DataFrame, most_toxic: int = TOXIC_ROWS, most_ordinary: int = ORDINARY_ROWS) -> CompressionModel:
     """A model from the columns ``doc_id``, ``text`` and ``toxic`` (0 or 1) of ``labelled``.
 
@@ -116,8 +122,7 @@ def learn_toxicity(labelled: DataFrame, most_toxic: int = TOXIC_ROWS, most_ordin
     chosen by hash of ``doc_id``. Rows without text or label are left out.
     """
     rows = labelled.where("text is not null").select("doc_id", "text", "toxic")
-    chosen = [rows.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for y, n in ((1, most_toxic), (0, most_ordinary))]
-    sample = chosen[0].union(chosen[1]).toArrow()
+    sample = chosen_labels(rows, most_toxic, most_ordinary).toArrow()
     texts = [LOWER[np.frombuffer(t.encode(), np.uint8)].tobytes() for t in sample["text"].to_pylist()]
     return CompressionModel(texts, np.array(sample["toxic"].to_pylist(), np.int64))
 
@@ -143,5 +148,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    found = toxicity_scores(docs, learn_toxicity(docs.where(~held_out).join(labels, "doc_id")))
+    # The labels are chosen first, so that only their few texts are fetched, by a broadcast of bounded size.
+    chosen = chosen_labels(labels.where(~held_out))
+    found = toxicity_scores(docs, learn_toxicity(docs.join(F.broadcast(chosen), "doc_id")))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
