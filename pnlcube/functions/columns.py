@@ -6,6 +6,8 @@ it stays inside whole-stage code generation; nothing is evaluated on the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ def q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def dimension_name(column: str, taken: set[str] = frozenset()) -> str:
+    """``P_StartTime`` -> ``start_time``, ``P_TP_Pct`` -> ``tp_pct``; keeps the ``p_`` where the name is ``taken``."""
+    name = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", column.removeprefix(PARAM_PREFIX)).lower()
+    return f"p_{name}" if name in taken else name
+
+
 def col(name: str) -> Column:
     return F.col(q(name))
 

@@ -27,7 +27,8 @@ from pnlcube.session import bounded_broadcast
 from pnlcube.sources.calendar import calendar_column_key, calendar_lookup
 
 # Key columns of the intraday and weekly cubes, in output order.
-INTRADAY_KEYS = ["instrument", "code", "year", "day", "dte", *PARAM_NAMES]
+CALENDAR_KEYS = ["instrument", "code", "year", "day", "dte"]
+INTRADAY_KEYS = [*CALENDAR_KEYS, *PARAM_NAMES]
 WEEKLY_KEYS = ["instrument", "code", "year", "dte_range", *PARAM_NAMES]
 INTRADAY_PARTITIONS = ["instrument", "year", "day", "dte", "pl_basis"]
 WEEKLY_PARTITIONS = ["instrument", "year", "dte_range", "pl_basis"]
@@ -101,13 +102,20 @@ def calendar_reason(values: Column) -> Column:
     return F.when(values == 0, F.lit("no calendar value")).when(values > 1, F.lit("conflicting calendar values"))
 
 
-def build_intraday_cube(ingested_rows: DataFrame, ingest_quarantine: DataFrame, calendar_raw: DataFrame) -> Built:
+def build_intraday_cube(
+    ingested_rows: DataFrame,
+    ingest_quarantine: DataFrame,
+    calendar_raw: DataFrame,
+    params: list[str] = PARAM_NAMES,
+    measures: list[str] = INTRADAY_MEASURES,
+) -> Built:
     """Long intraday cube from well-formed result rows and the expiry calendar.
 
     Rows whose day and instrument have no calendar value, or two different
     ones, go to the quarantine with the malformed-name rows. dte is the
     calendar value truncated toward zero; year and English weekday come from
-    the file date. Every row counts, repeats and all chunks included.
+    the file date. Every row counts, repeats and all chunks included. ``params``
+    are the parameter columns of the rows, ``measures`` the names of their PnL columns.
     """
     joined = attach_calendar(ingested_rows, calendar_raw)
     kept = joined.where(F.col("cal_values") == 1).select(
@@ -116,13 +124,10 @@ def build_intraday_cube(ingested_rows: DataFrame, ingest_quarantine: DataFrame,
         F.year("file_date").cast("smallint").alias("year"),
         F.date_format("file_date", "EEEE").alias("day"),
         F.col("cal_dte").try_cast("tinyint").alias("dte"),
-        *PARAM_NAMES,
-        "ce_pnl",
-        "pe_pnl",
-        "hedge_pnl",
-        "total_pnl",
+        *params,
+        *[m.lower() for m in measures],
     )
-    cube = sum_measures(kept, INTRADAY_KEYS, INTRADAY_MEASURES)
+    cube = sum_measures(kept, [*CALENDAR_KEYS, *params], measures)
     dropped = joined.where(F.col("cal_values") != 1).select(
         "file_path", "instrument", "file_date", "code", F.lit(None).cast("string").alias("raw_reason"),
         calendar_reason(F.col("cal_values")).alias("reason"),

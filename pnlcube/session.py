@@ -38,13 +38,12 @@ def shared_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``; a job never falls back to a
     machine-local folder, because other executors could not read it.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
+    given, current = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir()
+    if not given and not current:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
+    if not current:
+        spark.sparkContext.setCheckpointDir(given)
+    return (given or current).rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:

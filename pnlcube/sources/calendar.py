@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlcube.functions.columns import col, nan_to_null
@@ -27,6 +27,12 @@ class Calendar(NamedTuple):
     quarantine: DataFrame
 
 
+def read_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The sheet saved as CSV with a header line; cells that are no numbers are blank."""
+    raw = spark.read.option("header", True).csv(path)
+    return raw.select(F.col("Date"), *[col(c).try_cast("double").alias(c) for c in instrument_columns(raw)])
+
+
 def instrument_columns(raw: DataFrame) -> list[str]:
     return [c for c in raw.columns if c != "Date"]
 

@@ -40,8 +40,9 @@ def parse_ts(text: Column) -> Column:
     def time_part(i: int) -> Column:
         return F.coalesce(F.nullif(part(i), F.lit("")), F.lit("0")).cast("int")
 
+    # A second 60 would roll over to the next minute.
     return F.when(
-        text.rlike(_TS),
+        text.rlike(_TS) & (time_part(6) < 60),
         F.try_make_timestamp_ntz(
             part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), time_part(4), time_part(5), time_part(6)
         ),

@@ -19,7 +19,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Tests run on one machine: use a private folder only when the cluster setting is absent.
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pnlcube-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pnlcube-tests-"))
     yield session
 
 
