@@ -219,21 +219,19 @@ def default_selection(cube: DataFrame) -> DataFrame:
         "code",
         F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), label_text(col(d)).alias("value")) for d in FIRST_VALUE_DIMENSIONS])).alias("_e"),
     ).select("code", "_e.dimension", "_e.value")
-    cal = dimension_table(cube, INTRADAY_CALENDAR_DIMENSIONS).distinct()
+    cal = dimension_table(cube, INTRADAY_CALENDAR_DIMENSIONS)
     return first_rows.unionByName(cal)
 
 
 def dimension_table(cube: DataFrame, dims: list[str]) -> DataFrame:
-    """(code, dimension, value) for every row and dimension, values as text (null as ``None``).
+    """(code, dimension, value): the distinct values of every dimension, as text (null as ``None``).
 
-    Values are made distinct per column before unpivoting, so the shuffle
-    carries distinct values only.
+    One pass over the cube: each task keeps the values it has met, whose number
+    is bounded by the calendar and the parameter grid, and only these are shuffled.
     """
-    parts = [cube.select("code", F.lit(d).alias("dimension"), label_text(col(d)).alias("value")).distinct() for d in dims]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = cube.groupBy("code").agg(*[F.collect_set(label_text(col(d))).alias(d) for d in dims])
+    per_dim = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), col(d).alias("values")) for d in dims])).alias("_d")
+    return found.select("code", per_dim).select("code", "_d.dimension", F.explode("_d.values").alias("value"))
 
 
 def dimension_values(cube: DataFrame, dims: list[str] = INTRADAY_DIMENSIONS) -> DataFrame:

@@ -9,7 +9,7 @@ form uses ``pivot`` with an explicit label list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pnlcube.functions.columns import col, exact_sum, label_sort_key, round_half_even
@@ -112,26 +112,56 @@ def wide(cells: DataFrame, group_cols: list[str], labels: list[str], value: str
     )
 
 
-def filter_table(selection: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Applied-filter table: one column per dimension, values listed down, padded with ``""``.
+def _quoted(label: Column) -> Column:
+    """A label as a CSV cell; null is an empty cell without quotation marks."""
+    return F.coalesce(F.concat(F.lit('"'), F.replace(label, F.lit('"'), F.lit('""')), F.lit('"')), F.lit(""))
 
-    ``selection`` holds (group..., dimension, value, position) rows; the result
-    has (group..., line, <dimension>...) in long-to-wide form.
+
+def matrix_lines(report: DataFrame, corner: str, total: str) -> DataFrame:
+    """(code, place, value): the CSV lines of every code's matrix, from the rows of ``with_totals``.
+
+    The header is made of the code's own column labels in natural order, so codes
+    may have any labels and any number of them. A line holds one row's cells.
     """
-    dims = [r[0] for r in selection.select("dimension").distinct().orderBy("dimension").collect()]
-    out = (
-        selection.groupBy(*group_cols, F.col("position").alias("line"))
-        .pivot("dimension", dims)
-        .agg(F.first("value"))
-        .fillna("", subset=dims)
-    )
-    return out
+    number = F.when(F.abs("value") < 1e15, F.col("value").cast("bigint").cast("string")).otherwise(F.col("value").cast("string"))
+    cell = F.struct("is_col_total", label_sort_key(F.col("col_value")).alias("key"), F.col("col_value").alias("label"), number.alias("number"))
+    rows = report.groupBy("code", "is_row_total", "row_value").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
+    name = F.when(F.col("is_row_total"), F.lit(f'"{total}"')).otherwise(_quoted(F.col("row_value")))
+    line = F.concat_ws(",", name, F.array_join(F.transform("cells", lambda c: c["number"]), ","))
+    labels = F.transform("cells", lambda c: F.when(c["is_col_total"], F.lit(f'"{total}"')).otherwise(_quoted(c["label"])))
+    header = F.concat_ws(",", F.lit(f'"{corner}"'), F.array_join(labels, ","))
+    key = label_sort_key(F.col("row_value"))
+    lines = rows.select("code", F.struct(F.when(F.col("is_row_total"), 2).otherwise(1).alias("part"), key.alias("key")).alias("place"), line.alias("value"))
+    first = rows.where("is_row_total").select("code", F.struct(F.lit(0).alias("part"), key.alias("key")).alias("place"), header.alias("value"))
+    return lines.union(first)
+
+
+def filter_lines(selection: DataFrame) -> DataFrame:
+    """(code, place, value): the CSV lines of every code's filter table: a column per dimension, values listed down, padded with ``""``.
+
+    ``selection`` holds (code, dimension, value) rows.
+    """
+    listed = F.transform(F.array_sort(F.collect_list(F.struct(label_sort_key(F.col("value")).alias("key"), "value"))), lambda v: _quoted(v["value"]))
+    columns = selection.groupBy("code", "dimension").agg(listed.alias("values"))
+    tables = columns.groupBy("code").agg(F.array_sort(F.collect_list(F.struct("dimension", "values"))).alias("columns"))
+    depth = F.array_max(F.transform("columns", lambda c: F.size(c["values"])))
+    rows = tables.select("code", "columns", F.explode(F.sequence(F.lit(0), depth)).alias("place"))
+    cell = F.transform("columns", lambda c: F.when(F.col("place") == 0, _quoted(c["dimension"])).otherwise(F.coalesce(F.get(c["values"], F.col("place") - 1), F.lit('""'))))
+    return rows.select("code", "place", F.array_join(cell, ",").alias("value"))
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """One text file per code, in the folder ``code=<code>`` below ``path``, its lines in order."""
+    ordered = lines.repartition("code").sortWithinPartitions("code", "place").select("value", "code")
+    ordered.write.mode("errorifexists").partitionBy("code").text(path)
 
 
 __all__ = [
     "dense_cells",
-    "filter_table",
+    "filter_lines",
+    "matrix_lines",
     "sum_matrix",
     "wide",
     "with_totals",
+    "write_lines",
 ]

@@ -8,10 +8,10 @@ one they write into a fresh folder under the cluster's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlcube.functions.columns import INTRADAY_MEASURES, col, exact_sum, label_sort_key, label_text, round_half_even
+from pnlcube.functions.columns import INTRADAY_MEASURES, col, exact_sum, label_sort_key, round_half_even
 from pnlcube.operators import cube as C
 from pnlcube.operators import matrix as M
 from pnlcube.operators.quantiles import approx_quartiles, exact_quartiles
@@ -41,6 +41,15 @@ def _cube(spark: SparkSession, root: str, cube_path: str | None) -> DataFrame:
     return intraday_cube(spark, root).cube
 
 
+def _stored_cube(spark: SparkSession, root: str, cube_path: str | None) -> DataFrame:
+    """As ``_cube``, but a cube built here is stored first, for jobs that read it more than once."""
+    if cube_path:
+        return C.read_cube(spark, cube_path)
+    path = new_output_dir(spark, "cube")
+    intraday_cube(spark, root).cube.write.parquet(path)
+    return C.read_cube(spark, path)
+
+
 def intraday_cube_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Build the intraday cube and store it partitioned by instrument, year, day, dte and PL basis.
 
@@ -95,7 +104,7 @@ def pnl_heatmap(
     Cells are sums of points rounded half to even, 0 where a row and column
     label of the code never meet; positions give the natural label order.
     """
-    kept = report_slice(_cube(spark, root, cube_path), selection)
+    kept = report_slice(_stored_cube(spark, root, cube_path), selection)
     return _heatmap(kept, row_axis, col_axis)
 
 
@@ -116,62 +125,29 @@ def heatmap_totals(spark: SparkSession, root: str, selection: dict | None = None
     return _totals(pnl_heatmap(spark, root, selection=selection, cube_path=cube_path))
 
 
-def _selection_table(kept: DataFrame, dims: list[str]) -> DataFrame:
-    """Applied-filter rows (code, dimension, value, position): the values each filtered dimension kept."""
-    parts = [kept.select("code", F.lit(d).alias("dimension"), label_text(col(d)).alias("value")).distinct() for d in dims]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    w = Window.partitionBy("code", "dimension").orderBy(label_sort_key(F.col("value")))
-    return out.withColumn("position", F.row_number().over(w))
+REPORT_SCHEMA = "code string, row_value string, col_value string, is_row_total boolean, is_col_total boolean, value double"
 
 
-def write_report(report: DataFrame, selection_rows: DataFrame, out_dir: str) -> None:
+def write_report(report: DataFrame, selection_rows: DataFrame, out_dir: str) -> DataFrame:
     """One matrix file per code (axes in natural order, Grand Total row and column) and one filter table per code.
 
-    Written as CSV partitioned by code, so each code's report lands in its own
-    folder and the job never gathers all codes on the driver.
+    Files are CSV, each code's in its own folder. The matrix rows are also kept
+    as a table, ``cells``, which is returned.
     """
-    labelled = report.withColumn(
-        "row_value", F.when(F.col("is_row_total"), F.lit(GRAND_TOTAL)).otherwise(F.col("row_value"))
-    ).withColumn("col_value", F.when(F.col("is_col_total"), F.lit(GRAND_TOTAL)).otherwise(F.col("col_value")))
-    (
-        labelled.repartition("code")
-        .sortWithinPartitions("code", "is_row_total", label_sort_key(F.col("row_value")), "is_col_total", label_sort_key(F.col("col_value")))
-        .write.mode("errorifexists")
-        .partitionBy("code")
-        .option("header", True)
-        .csv(f"{out_dir}/matrix")
-    )
-    filters = M.filter_table(selection_rows, ["code"])
-    filters.repartition("code").sortWithinPartitions("code", "line").write.mode("errorifexists").partitionBy("code").option(
-        "header", True
-    ).csv(f"{out_dir}/filters")
-
-
-def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The matrix rows of a written report, totals back as null labels with their flags."""
-    m = spark.read.schema(
-        "row_value string, col_value string, is_row_total boolean, is_col_total boolean, value double, code string"
-    ).option("header", True).csv(f"{out_dir}/matrix")
-    return m.select(
-        "code",
-        F.when(~F.col("is_row_total"), F.col("row_value")).alias("row_value"),
-        F.when(~F.col("is_col_total"), F.col("col_value")).alias("col_value"),
-        "is_row_total",
-        "is_col_total",
-        "value",
-    )
+    spark = report.sparkSession
+    report.write.mode("errorifexists").parquet(f"{out_dir}/cells")
+    cells = spark.read.schema(REPORT_SCHEMA).parquet(f"{out_dir}/cells")
+    M.write_lines(M.matrix_lines(cells, DEFAULT_ROW_AXIS, GRAND_TOTAL), f"{out_dir}/matrix")
+    M.write_lines(M.filter_lines(selection_rows), f"{out_dir}/filters")
+    return cells
 
 
 def cube_report_export(spark: SparkSession, root: str, out_dir: str | None = None, cube_path: str | None = None) -> DataFrame:
     """Write the spreadsheet-style report of every code (matrix with totals, filter table); return the matrix rows."""
     out_dir = out_dir or new_output_dir(spark, "cube_report")
-    cube = _cube(spark, root, cube_path)
-    kept = C.default_slice(cube)
+    kept = C.default_slice(_stored_cube(spark, root, cube_path))
     report = _totals(_heatmap(kept, DEFAULT_ROW_AXIS, DEFAULT_COL_AXIS))
-    write_report(report, _selection_table(kept, ["year", "day", "dte", "sl", "tp_pct", "pl_basis"]), out_dir)
-    return read_report(spark, out_dir)
+    return write_report(report, C.dimension_table(kept, ["year", "day", "dte", "sl", "tp_pct", "pl_basis"]), out_dir)
 
 
 def weekly_report_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -179,8 +155,7 @@ def weekly_report_export(spark: SparkSession, root: str, out_dir: str | None = N
     out_dir = out_dir or new_output_dir(spark, "weekly_report")
     kept = C.default_slice(weekly_cube(spark, root).cube)
     report = _totals(_heatmap(kept, DEFAULT_ROW_AXIS, DEFAULT_COL_AXIS))
-    write_report(report, _selection_table(kept, ["year", "dte_range", "sl", "tp_pct", "pl_basis"]), out_dir)
-    return read_report(spark, out_dir)
+    return write_report(report, C.dimension_table(kept, ["year", "dte_range", "sl", "tp_pct", "pl_basis"]), out_dir)
 
 
 def heatmap_wide(spark: SparkSession, root: str, code: str | None = None, cube_path: str | None = None) -> DataFrame:

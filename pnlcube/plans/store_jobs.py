@@ -12,16 +12,21 @@ a partitioned table where the same selections prune directories instead.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pnlcube.functions.columns import exact_sum, label_sort_key, label_text, nan_to_null, null_safe_in, round_half_even
 from pnlcube.functions.names import store_keys
 from pnlcube.operators import matrix as M
-from pnlcube.plans.cube_reports import read_report, write_report
+from pnlcube.operators.cube import dimension_table
+from pnlcube.plans.cube_reports import write_report
 from pnlcube.session import new_output_dir, read_table
+from pnlcube.sources.files import list_files, read_store_files, relative_path
 
 STORE_PARAMS = {"StartTime": "start_time", "EndTime": "end_time", "SL": "sl", "TP_Pct": "tp_pct", "Strategy": "strategy"}
+STORE_SCHEMA = ", ".join(f"{name} string" for name in STORE_PARAMS) + ", Points double"
 KEY_COLUMNS = ["code", "instrument", "layout", "year", "day", "dte", "dte_range", "pl_basis"]
 ROW_COLUMNS = [*KEY_COLUMNS, "start_time", "end_time", "sl", "tp_pct", "strategy", "points"]
 MIGRATED_PARTITIONS = ["code", "instrument", "year", "day", "dte_range", "pl_basis"]
@@ -100,53 +105,65 @@ def _key_condition(selection: dict):
     return cond
 
 
-def select_store(spark: SparkSession, root: str, selection: dict | None = None):
-    """The rows a selection keeps, and (files kept, files in the store).
+def _with_parameters(rows: DataFrame, selection: dict) -> DataFrame:
+    for name in PARAM_SELECTION:
+        if name in selection:
+            rows = rows.where(null_safe_in(F.col(name), list(selection[name])))
+    return rows.select(*ROW_COLUMNS)
+
+
+class Slice(NamedTuple):
+    """Rows that a selection keeps, the selection, and every store file with its keys and whether it was ``kept``."""
+
+    rows: DataFrame
+    selection: dict
+    files: DataFrame
+
 
-    The selection is evaluated on the file table first; only rows of kept
-    files are read and tested on their parameters.
+def _indexed(files: DataFrame, selection: dict | None, out_dir: str) -> tuple[dict, DataFrame]:
+    """The selection, and the file index stored with the files that it keeps."""
+    files.write.mode("errorifexists").parquet(f"{out_dir}/index")
+    index = files.sparkSession.read.schema(files.schema).parquet(f"{out_dir}/index")
+    selection = default_store_selection(index) if selection is None else selection
+    index.withColumn("kept", _key_condition(selection)).write.mode("errorifexists").parquet(f"{out_dir}/files")
+    return selection, files.sparkSession.read.parquet(f"{out_dir}/files")
+
+
+def select_store(spark: SparkSession, root: str, selection: dict | None = None, out_dir: str | None = None) -> Slice:
+    """A slice of the ``cube_store`` table, in which each row names its file.
+
+    The selection is tested once per file on an index of their names; rows of
+    other files leave before their parameters are looked at.
     """
     raw = read_table(spark, root, "cube_store")
-    files = _files(raw)
-    sel = default_store_selection(files) if selection is None else selection
-    kept_files = files.where(_key_condition(sel)).select("file_path")
-    rows = _rows_with_keys(raw).join(kept_files, "file_path", "left_semi")
-    for name in PARAM_SELECTION:
-        if name in sel:
-            rows = rows.where(null_safe_in(F.col(name), list(sel[name])))
-    counts = (kept_files, files)
-    return rows.select(*ROW_COLUMNS), counts
+    selection, files = _indexed(_files(raw), selection, out_dir or new_output_dir(spark, "store_slice"))
+    rows = _rows_with_keys(raw.join(files.where("kept").select("file_path"), "file_path", "left_semi"))
+    return Slice(_with_parameters(rows, selection), selection, files)
 
 
-def store_slice(spark: SparkSession, root: str, selection: dict | None = None) -> DataFrame:
-    """Rows of the store a selection asks for, read only from files whose path keys can match."""
-    rows, _ = select_store(spark, root, selection)
-    return rows
+def select_store_files(spark: SparkSession, store_dir: str, selection: dict | None = None, out_dir: str | None = None) -> Slice:
+    """A slice of a store laid out as files, of which only those whose path keys can match are opened."""
+    listed = list_files(spark, store_dir, "*.parquet").select(relative_path(3, F.col("path")).alias("file_path"))
+    files = listed.select("file_path", store_keys(F.col("file_path")).alias("k")).select("file_path", "k.*")
+    selection, files = _indexed(files, selection, out_dir or new_output_dir(spark, "store_slice"))
+    # Conditions on a file's path are tested before the file is opened.
+    rows = _rows_with_keys(read_store_files(spark, store_dir, STORE_SCHEMA)).where(_key_condition(selection))
+    return Slice(_with_parameters(rows, selection), selection, files)
 
 
-def store_slice_file_counts(spark: SparkSession, root: str, selection: dict | None = None) -> tuple[int, int]:
-    """How many store files a selection keeps, out of all files."""
-    _, (kept, files) = select_store(spark, root, selection)
-    return kept.count(), files.count()
+def store_slice(spark: SparkSession, root: str, selection: dict | None = None, out_dir: str | None = None) -> DataFrame:
+    """Rows of the store a selection asks for; ``files`` below ``out_dir`` tells which of all files were kept."""
+    return select_store(spark, root, selection, out_dir).rows
 
 
 def store_report(spark: SparkSession, root: str, selection: dict | None = None, out_dir: str | None = None) -> DataFrame:
     """Per code: start-time by end-time matrix of summed points under a selection, with grand totals, written out."""
     out_dir = out_dir or new_output_dir(spark, "store_report")
-    rows, _ = select_store(spark, root, selection)
+    rows, selection, _ = select_store(spark, root, selection, out_dir)
     cells = M.dense_cells(rows, ["code"], "start_time", "end_time", {"value": F.coalesce(exact_sum(F.col("points")), F.lit(0.0))})
     cells = cells.withColumn("value", round_half_even(F.col("value"), 0))
     report = M.with_totals(cells, ["code"]).select("code", "row_value", "col_value", "is_row_total", "is_col_total", "value")
-    dims = ["instrument", "year", "day", "dte", "dte_range", "pl_basis", "sl", "tp_pct"]
-    parts = [rows.select("code", F.lit(d).alias("dimension"), label_text(F.col(d)).alias("value")).distinct() for d in dims]
-    sel_rows = parts[0]
-    for p in parts[1:]:
-        sel_rows = sel_rows.unionByName(p)
-    sel_rows = sel_rows.withColumn(
-        "position", F.row_number().over(Window.partitionBy("code", "dimension").orderBy(label_sort_key(F.col("value"))))
-    )
-    write_report(report, sel_rows, out_dir)
-    return read_report(spark, out_dir)
+    return write_report(report, dimension_table(rows, list(selection)), out_dir)
 
 
 CATALOG_KEY_DIMS = {"instrument": "instrument", "year": "year_text", "day": "day", "dte": "dte_text", "dte_range": "dte_range", "pl_basis": "pl_basis"}

@@ -37,9 +37,14 @@ def relative_path(depth: int, path: F.Column | None = None) -> F.Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def read_parquet_tree(spark: SparkSession, root: str, depth: int) -> DataFrame:
-    """Every ``*.parquet`` file under ``root`` (recursively) with ``file_path`` as its last ``depth`` segments."""
-    df = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(root)
+def read_parquet_tree(spark: SparkSession, root: str, depth: int, schema: str | None = None) -> DataFrame:
+    """Every ``*.parquet`` file under ``root`` (recursively) with ``file_path`` as its last ``depth`` segments.
+
+    Filters on ``file_path`` alone are applied to the list of files, so other
+    files aren't opened. With a ``schema``, none is opened to find the columns.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(root)
     return df.select(relative_path(depth).alias("file_path"), *[F.col(f"`{c}`") for c in df.columns])
 
 
@@ -48,9 +53,9 @@ def read_result_files(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet_tree(spark, root, 2)
 
 
-def read_store_files(spark: SparkSession, root: str) -> DataFrame:
+def read_store_files(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """A cube store laid out as ``<code>/<index>/<name>.parquet`` under ``root``."""
-    return read_parquet_tree(spark, root, 3)
+    return read_parquet_tree(spark, root, 3, schema)
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:

@@ -48,5 +48,6 @@ def test_store_slice_reads_only_matching_files(spark, data_dir):
     from pnlcube.plans import store_jobs
 
     root = os.path.join(data_dir, "sf0.001")
-    kept, total = store_jobs.store_slice_file_counts(spark, root)
+    files = store_jobs.select_store(spark, root).files
+    kept, total = files.where("kept").count(), files.count()
     assert 0 < kept < total
