@@ -20,6 +20,7 @@ from pnlcube.session import new_output_dir, read_table
 from pnlcube.sources.strategy import file_check, ingest_strategy, parse_ts
 
 SERIES_KEY = ["label"]
+FILE_KEY = ["file_name", "pnl_column"]
 COMBINED_LABEL = "Combined Total"
 BLOCK_VALUES = 1000
 
@@ -43,13 +44,13 @@ def _order():
     return [F.col("ts").asc(), F.col("pnl").asc_nulls_first()]
 
 
-def series_curves(rows: DataFrame) -> DataFrame:
+def series_curves(rows: DataFrame, keys: list[str] = SERIES_KEY) -> DataFrame:
     """Per-series equity, peak, drawdowns and streaks, scanned in (series, month) buckets.
 
     A series is one uploaded file's column; bucketing by month keeps even a
     very large file from being scanned in a single task.
     """
-    curve = running_curve(rows, _order(), F.date_trunc("month", "ts"), "pnl", keys=SERIES_KEY)
+    curve = running_curve(rows, _order(), F.date_trunc("month", "ts"), "pnl", keys=keys)
     return K.with_drawdown_and_streaks(curve)
 
 
@@ -74,6 +75,27 @@ def strategy_summary(spark: SparkSession, root: str) -> DataFrame:
     return K.round_doubles(out, K.SUMMARY_DOUBLES)
 
 
+def strategy_file_key(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """``strategy_summary`` of the ``strategy_uploads`` table with every file's series by themselves.
+
+    A series is one column of one file, extension included, so a CSV file and a
+    Parquet file of one name share a ``label`` (``same_label`` counts them) but
+    no line. Writes ``curves``, ``monthly`` and ``quarantine`` below ``out_dir``.
+    """
+    out_dir = out_dir or new_output_dir(spark, "strategy_files")
+    found = ingest_strategy(read_table(spark, root, "strategy_uploads"))
+    found.quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    curves = series_curves(found.rows, FILE_KEY)
+    curves.write.mode("errorifexists").parquet(f"{out_dir}/curves")
+    curves = spark.read.schema(curves.schema).parquet(f"{out_dir}/curves")
+    monthly = curves.groupBy(*FILE_KEY, F.date_format("ts", "yyyy-MM").alias("month")).agg(F.coalesce(exact_sum(F.col("pnl")), F.lit(0.0)).alias("pnl"))
+    monthly.write.mode("errorifexists").parquet(f"{out_dir}/monthly")
+    span = [F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
+    out = K.round_doubles(curves.groupBy(*FILE_KEY).agg(F.first("label").alias("label"), *span, *K.summary_aggs("pnl")), K.SUMMARY_DOUBLES)
+    labels = out.groupBy("label").agg(F.count(F.lit(1)).alias("same_label"))
+    return out.join(labels, "label").select(*FILE_KEY, "label", "same_label", "first_ts", "last_ts", *K.summary_agg_map())
+
+
 def monthly_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Each series' PnL per calendar month (``yyyy-MM``), unrounded."""
     rows = strategy_series(spark, root).rows
@@ -116,6 +138,14 @@ def aligned_series(spark: SparkSession, root: str) -> DataFrame:
     return _align(cells, "ts", "label").select("ts", "label", "pnl")
 
 
+def daily_results(spark: SparkSession, root: str, pnl_column: str) -> DataFrame:
+    """``file_name, day, pnl``: one uploaded column's results per calendar date, from lines with a valid date and a value."""
+    lines = read_table(spark, root, "strategy_series").select(
+        "file_name", F.to_date(parse_ts(F.col("Date"))).alias("day"), nan_to_null(col(pnl_column)).alias("pnl")
+    )
+    return lines.where("day is not null and pnl is not null").groupBy("file_name", "day").agg(exact_sum(F.col("pnl")).alias("pnl"))
+
+
 def strategy_correlation(spark: SparkSession, root: str, pnl_column: str = "Total_PNL") -> DataFrame:
     """Correlation of the daily PnL of every two uploaded files that share a date.
 
@@ -123,10 +153,7 @@ def strategy_correlation(spark: SparkSession, root: str, pnl_column: str = "Tota
     correlation is null with fewer than two common dates, or if either file's
     results are all equal on them.
     """
-    lines = read_table(spark, root, "strategy_series").select(
-        "file_name", F.to_date(parse_ts(F.col("Date"))).alias("day"), nan_to_null(col(pnl_column)).alias("pnl")
-    )
-    daily = lines.where("day is not null and pnl is not null").groupBy("file_name", "day").agg(exact_sum(F.col("pnl")).alias("pnl"))
+    daily = daily_results(spark, root, pnl_column)
     a = daily.select("day", F.col("file_name").alias("file_a"), F.col("pnl").alias("a"))
     b = daily.select("day", F.col("file_name").alias("file_b"), F.col("pnl").alias("b"))
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))

@@ -5,7 +5,8 @@ committed batch writes the partial cube of its own rows into its own folder,
 and the current cube is the sum of the committed partial cubes per key. A
 group touched by a batch therefore gets its new sum, other groups keep theirs,
 and no batch rewrites the whole cube. ``compact`` folds the partial cubes into
-one when their number grows.
+one partitioned table when their number grows; the file that names this table and
+the batches in it is written last, so readers change over in one step.
 
 Layout under the cube folder::
 
@@ -14,6 +15,9 @@ Layout under the cube folder::
     manifest/batch=<id>/     file paths merged by that batch
     committed/batch=<id>/    one row, written last: with this file the batch counts
     quarantine/batch=<id>/   rows set aside by that batch
+    compacted/<id>/          a cube folded from all batches committed before, partitioned
+    folding/<id>/            the batches that a compaction folds
+    snapshots/snapshot=<n>/  written last: the folder of a folded cube and its batches
 """
 
 from __future__ import annotations
@@ -22,29 +26,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from pnlcube.functions.columns import exact_sum
-from pnlcube.operators.cube import INTRADAY_CUBE_SCHEMA, INTRADAY_KEYS, build_intraday_cube
+from pnlcube.operators.cube import INTRADAY_CUBE_SCHEMA, INTRADAY_KEYS, INTRADAY_PARTITIONS, build_intraday_cube, write_cube
+from pnlcube.session import read_if_present
 from pnlcube.sources.results import ingest_intraday
 
 _PART_SCHEMA = INTRADAY_CUBE_SCHEMA + ", batch string"
 _MANIFEST_SCHEMA = "file_path string, batch string"
-
-
-def _read(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+_SNAPSHOT_SCHEMA = "batch string, folder string, snapshot int"
+_CUBE_KEYS = [*INTRADAY_KEYS, "pl_basis"]
 
 
 def committed_batches(spark: SparkSession, cube_dir: str) -> DataFrame:
     """The ids (``batch``) of all committed batches."""
-    df = _read(spark, "n long, batch string", f"{cube_dir}/committed")
+    df = read_if_present(spark, "n long, batch string", f"{cube_dir}/committed")
     return df.select("batch") if df is not None else spark.createDataFrame([], "batch string")
 
 
@@ -54,20 +50,37 @@ def is_committed(spark: SparkSession, cube_dir: str, batch: str) -> bool:
 
 def merged_files(spark: SparkSession, cube_dir: str) -> DataFrame:
     """(file_path, batch) of every committed batch; empty before the first commit."""
-    df = _read(spark, _MANIFEST_SCHEMA, f"{cube_dir}/manifest")
+    df = read_if_present(spark, _MANIFEST_SCHEMA, f"{cube_dir}/manifest")
     if df is None:
         return spark.createDataFrame([], _MANIFEST_SCHEMA)
     return df.join(committed_batches(spark, cube_dir), "batch", "left_semi").select("file_path", "batch")
 
 
-def read_cube_log(spark: SparkSession, cube_dir: str) -> DataFrame:
-    """The current cube: committed partial cubes summed per key (one aggregate, partial sums map-side)."""
-    parts = _read(spark, _PART_SCHEMA, f"{cube_dir}/parts")
+def latest_snapshot(spark: SparkSession, cube_dir: str) -> tuple[int, DataFrame | None, DataFrame]:
+    """Number, cube and folded batches (``batch``) of the latest compaction; 0, None and no batches before the first."""
+    found = read_if_present(spark, _SNAPSHOT_SCHEMA, f"{cube_dir}/snapshots")
+    last = found.agg(F.max_by("folder", "snapshot"), F.max("snapshot")).first() if found is not None else (None, None)
+    if last[1] is None:
+        return 0, None, spark.createDataFrame([], "batch string")
+    cube = spark.read.schema(INTRADAY_CUBE_SCHEMA).parquet(f"{cube_dir}/compacted/{last[0]}").select(*_CUBE_KEYS, "points")
+    return last[1], cube, found.where((F.col("snapshot") == last[1]) & F.col("batch").isNotNull()).select("batch")
+
+
+def _current(spark: SparkSession, cube_dir: str, batches: DataFrame) -> DataFrame:
+    """The latest folded cube plus the partial cubes of those ``batches`` that it lacks (one aggregate, partial sums map-side)."""
+    _, cube, folded = latest_snapshot(spark, cube_dir)
+    parts = read_if_present(spark, _PART_SCHEMA, f"{cube_dir}/parts")
     if parts is None:
-        return spark.createDataFrame([], INTRADAY_CUBE_SCHEMA)
-    parts = parts.join(committed_batches(spark, cube_dir), "batch", "left_semi")
-    keys = [*INTRADAY_KEYS, "pl_basis"]
-    return parts.groupBy(*keys).agg(exact_sum(F.col("points")).alias("points")).select(*keys, "points")
+        return cube if cube is not None else spark.createDataFrame([], INTRADAY_CUBE_SCHEMA)
+    rows = parts.join(batches.join(folded, "batch", "left_anti"), "batch", "left_semi").select(*_CUBE_KEYS, "points")
+    if cube is not None:
+        rows = rows.union(cube)
+    return rows.groupBy(*_CUBE_KEYS).agg(exact_sum(F.col("points")).alias("points")).select(*_CUBE_KEYS, "points")
+
+
+def read_cube_log(spark: SparkSession, cube_dir: str) -> DataFrame:
+    """The current cube: all committed batches, folded or not, summed per key."""
+    return _current(spark, cube_dir, committed_batches(spark, cube_dir))
 
 
 def write_partial(built_cube: DataFrame, quarantine: DataFrame, cube_dir: str, batch: str) -> None:
@@ -106,8 +119,18 @@ def upsert_batch(spark: SparkSession, cube_dir: str, batch_rows: DataFrame, cale
     return batch
 
 
-def compact(spark: SparkSession, cube_dir: str, out_dir: str) -> DataFrame:
-    """Write the current cube as one table (for example, partitioned like a built cube) and return it."""
-    cube = read_cube_log(spark, cube_dir)
-    cube.write.mode("errorifexists").parquet(out_dir)
-    return spark.read.schema(INTRADAY_CUBE_SCHEMA).parquet(out_dir)
+def compact(spark: SparkSession, cube_dir: str) -> DataFrame:
+    """Fold all batches committed so far into one partitioned table, and return it.
+
+    The set of batches is written down first, so one that commits meanwhile is
+    left for the next compaction. After a stop at any point the cube is as before.
+    """
+    folder = uuid.uuid4().hex
+    number = latest_snapshot(spark, cube_dir)[0] + 1
+    committed_batches(spark, cube_dir).write.parquet(f"{cube_dir}/folding/{folder}")
+    batches = spark.read.schema("batch string").parquet(f"{cube_dir}/folding/{folder}")
+    write_cube(_current(spark, cube_dir, batches), f"{cube_dir}/compacted/{folder}", INTRADAY_PARTITIONS)
+    # A row without a batch keeps the folder's name where no batch has come yet.
+    names = batches.unionByName(spark.createDataFrame([(None,)], "batch string")).withColumn("folder", F.lit(folder))
+    names.coalesce(1).write.parquet(f"{cube_dir}/snapshots/snapshot={number}")
+    return latest_snapshot(spark, cube_dir)[1]

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("intraday_results", "weekly_results", "expiry_calendar", "strategy_series", "cube_store")
+TABLES = ("intraday_results", "weekly_results", "expiry_calendar", "strategy_series", "strategy_uploads", "cube_store")
 
 
 def duckdb_result(sf_dir: str, sql: str) -> pd.DataFrame:

@@ -5,10 +5,10 @@ import os
 import pytest
 
 from compare import diff, duckdb_result
-from pnlcube.plans import cube_reports, portfolio, quality, store_jobs, sweep
+from pnlcube.plans import cube_reports, current_results, portfolio, quality, store_jobs, sweep
 from pnlcube.plans.reference_sql import reference_sql
 
-MODULES = (cube_reports, sweep, portfolio, quality, store_jobs)
+MODULES = (cube_reports, current_results, sweep, portfolio, quality, store_jobs)
 SQL = reference_sql()
 
 
