@@ -8,8 +8,9 @@ language, which is set from the perplexities of its documents: text that
 the language makes far less likely (symbols between words, capitals, tables) is
 above it, text that repeats the commonest patterns is below.
 
-Of texts that are largely alike, the model and the bands count one only, so that
-a text with many copies doesn't decide what is usual in its language.
+A text with many copies must not decide what is usual in its language. Of texts
+that are largely alike the bands count one only, and so does the model where they
+are more than a thousandth of their language's documents.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ LEAST_WIDTH = 0.05
 # Texts that share the least hash of their shingles in one of so many classes count as alike.
 SHINGLE_WORDS = 5
 HASH_CLASSES = 4
+# A least hash that more than this share of a language's documents have; a language has HASH_CLASSES * 1000 of them at most.
+HOT_SHARE = 1 / 1000
 LAST = np.uint64((1 << 64) - 1)
 
 LIKENESS = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), ("least", pa.list_(pa.int64()))])
@@ -66,27 +69,55 @@ LETTER = (CLASS <= 26) | (CLASS >= 40)
 SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 
+def _least_hashes(texts: Texts) -> np.ndarray:
+    """The least shingle hash of each class in every text (``LAST`` if none); of a text too short for shingles, the hash of all of it."""
+    words = texts.words()
+    h, n = words.hashes(), np.diff(words.bounds)
+    least = np.full((len(texts), HASH_CLASSES), LAST, np.uint64)
+    if len(h) >= SHINGLE_WORDS:
+        found = np.full(len(h), LAST, np.uint64)
+        found[: len(h) - SHINGLE_WORDS + 1] = shingles(h, SHINGLE_WORDS)
+        found[np.repeat(words.bounds[1:], n) - np.arange(len(h)) < SHINGLE_WORDS] = LAST
+        for k in range(HASH_CLASSES):
+            mine = np.where(found % np.uint64(HASH_CLASSES) == k, found, LAST)
+            least[n > 0, k] = np.minimum.reduceat(mine, words.bounds[:-1][n > 0])
+    short = n < SHINGLE_WORDS
+    least[short, 0] = texts.span_hashes(texts.bounds[:-1], texts.bounds[1:])[short]
+    return least
+
+
 def _likeness(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The least shingle hash of each class in every text; of a text too short for shingles, the hash of all of it."""
     for part in sliced(batches):
-        texts = Texts(part.column("text"))
-        words = texts.words()
-        h, n = words.hashes(), np.diff(words.bounds)
-        least = np.full((len(texts), HASH_CLASSES), LAST, np.uint64)
-        if len(h) >= SHINGLE_WORDS:
-            found = np.full(len(h), LAST, np.uint64)
-            found[: len(h) - SHINGLE_WORDS + 1] = shingles(h, SHINGLE_WORDS)
-            found[np.repeat(words.bounds[1:], n) - np.arange(len(h)) < SHINGLE_WORDS] = LAST
-            for k in range(HASH_CLASSES):
-                mine = np.where(found % np.uint64(HASH_CLASSES) == k, found, LAST)
-                least[n > 0, k] = np.minimum.reduceat(mine, words.bounds[:-1][n > 0])
-        short = n < SHINGLE_WORDS
-        least[short, 0] = texts.span_hashes(texts.bounds[:-1], texts.bounds[1:])[short]
+        least = _least_hashes(Texts(part.column("text")))
         some = least != LAST
         bounds = np.concatenate([[0], np.cumsum(some.sum(1))]).astype(np.int32)
         yield pa.record_batch([part.column("doc_id"), part.column("lang"), pa.ListArray.from_arrays(bounds, least[some].view(np.int64))], schema=LIKENESS)
 
 
+def _often_copied(likeness: DataFrame) -> dict[str | None, tuple[np.ndarray, np.ndarray]]:
+    """By language, the least hashes that more than ``HOT_SHARE`` of its documents have, sorted, and the first document of each."""
+    size = likeness.groupBy(F.col("lang").alias("of")).agg((F.count("*") * HOT_SHARE).alias("most"))
+    values = likeness.select("lang", "doc_id", F.explode("least").alias("value")).groupBy("lang", "value").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    hot = values.join(F.broadcast(size), F.col("lang").eqNullSafe(F.col("of"))).where("n > most and n > 1").select("lang", "value", "first").toPandas()
+    out = {}
+    for lang, rows in hot.groupby("lang", dropna=False):
+        keys, first = rows["value"].to_numpy(np.int64).view(np.uint64), rows["first"].to_numpy(np.int64)
+        order = np.argsort(keys)
+        out[lang if isinstance(lang, str) else None] = keys[order], first[order]
+    return out
+
+
+def _counted_before(ids: np.ndarray, langs: list, least: np.ndarray, copied: dict) -> np.ndarray:
+    """Texts that share an often copied hash with a document that stands for them."""
+    out = np.zeros(len(ids), bool)
+    for lang in set(langs) & set(copied):
+        keys, first = copied[lang]
+        mine = np.array([x == lang for x in langs])
+        at = np.minimum(np.searchsorted(keys, least[mine]), len(keys) - 1)
+        out[mine] = ((keys[at] == least[mine]) & (first[at] != ids[mine][:, None])).any(1)
+    return out
+
+
 def _unlike(likeness: DataFrame) -> DataFrame:
     """``doc_id`` of texts that come first, by id, among all that share any of their least hashes."""
     values = likeness.select("lang", F.explode("least").alias("value"), F.struct("doc_id", F.size("least").alias("n")).alias("doc"))
@@ -104,22 +135,24 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return out, np.arange(len(c)) - begin >= ORDER - 1
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[str | None, np.ndarray] = {}
-    for part in sliced(batches):
-        texts = Texts(part.column("text"))
-        grams, whole = _grams(texts)
-        langs = part.column("lang").dictionary_encode()
-        code = langs.indices.fill_null(-1).to_numpy(zero_copy_only=False)
-        of_byte = np.repeat(code, texts.sizes)
-        for i in np.unique(code).tolist():
-            lang = None if i < 0 else langs.dictionary[i].as_py()
-            found, n = np.unique(grams[whole & (of_byte == i)], return_counts=True)
-            both = np.concatenate([totals.get(lang, np.zeros((0, 2), np.int64)), np.stack([found, n], 1)])
-            keys, back = np.unique(both[:, 0], return_inverse=True)
-            totals[lang] = np.stack([keys, np.bincount(back, both[:, 1], len(keys)).astype(np.int64)], 1)
-    for lang, t in totals.items():
-        yield pa.record_batch([pa.array([lang] * len(t), pa.string()), t[:, 0].copy(), t[:, 1].copy()], schema=COUNTS)
+def _count(copied):
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str | None, np.ndarray] = {}
+        for part in sliced(batches):
+            texts, langs = Texts(part.column("text")), part.column("lang").to_pylist()
+            grams, whole = _grams(texts)
+            if copied.value:
+                whole &= ~np.repeat(_counted_before(part.column("doc_id").to_numpy(), langs, _least_hashes(texts), copied.value), texts.sizes)
+            for lang in set(langs):
+                of_lang = np.repeat(np.array([x == lang for x in langs]), texts.sizes)
+                found, n = np.unique(grams[whole & of_lang], return_counts=True)
+                both = np.concatenate([totals.get(lang, np.zeros((0, 2), np.int64)), np.stack([found, n], 1)])
+                keys, back = np.unique(both[:, 0], return_inverse=True)
+                totals[lang] = np.stack([keys, np.bincount(back, both[:, 1], len(keys)).astype(np.int64)], 1)
+        for lang, t in totals.items():
+            yield pa.record_batch([pa.array([lang] * len(t), pa.string()), t[:, 0].copy(), t[:, 1].copy()], schema=COUNTS)
+
+    return task
 
 
 class KneserNey:
@@ -166,9 +199,10 @@ class KneserNey:
         return out
 
 
-def language_models(docs: DataFrame) -> dict[str | None, KneserNey]:
-    """A model of each value of ``lang`` from all texts of ``docs``."""
-    counts = in_batches(docs.select("text", "lang"), _count, COUNTS).groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+def language_models(docs: DataFrame, likeness: DataFrame) -> dict[str | None, KneserNey]:
+    """A model of each value of ``lang`` from all texts of ``docs``, one for each often copied text."""
+    copied = docs.sparkSession.sparkContext.broadcast(_often_copied(likeness))
+    counts = in_batches(docs.select("doc_id", "text", "lang"), _count(copied), COUNTS).groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     out = {}
     for lang in counts["lang"].unique().to_pylist():
         rows = np.array([x == lang for x in counts["lang"].to_pylist()])
@@ -258,8 +292,7 @@ def text_quality(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.col("lang").cast("string").alias("lang"))
     likeness = stored(in_batches(docs, _likeness, LIKENESS), "likeness")
-    unlike = stored(_unlike(likeness), "unlike-texts")
-    models = docs.sparkSession.sparkContext.broadcast(language_models(docs.join(unlike, "doc_id", "left_semi")))
+    models = docs.sparkSession.sparkContext.broadcast(language_models(docs, likeness))
     found = stored(in_batches(docs, _measure(models), STATISTICS), "text-quality")
     repeated = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     found = found.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | repeated)
