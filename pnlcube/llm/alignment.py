@@ -34,6 +34,8 @@ COMMON = 1 << 19
 HOT_SHARE = 1 / 1000
 # Groups with more links than this are counted by distinct ids.
 LARGE_GROUP = 4096
+# Bytes of text aligned at once; working arrays take some hundred bytes for each.
+SLICE_BYTES = 1 << 19
 SPACE = 32
 
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
@@ -175,7 +177,7 @@ def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
 def _aligned(byte_level: str, piece_level: str):
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(byte_level, piece_level)
-        for part in sliced(batches, "spaced"):
+        for part in sliced(batches, "spaced", SLICE_BYTES):
             texts = Texts(part.column("spaced"))
             found = both.align(texts)
             per_group = [*found.n, np.ones(len(found.text), np.int64), found.n[0] * found.n[1]]
