@@ -36,6 +36,8 @@ HOT_SHARE = 1 / 1000
 LARGE_GROUP = 4096
 # Bytes of text aligned at once; working arrays take some hundred bytes for each.
 SLICE_BYTES = 1 << 19
+# Token ids and pre-tokens that a worker keeps for texts to come.
+CACHED_IDS, CACHED_PIECES = 1 << 21, 100_000
 SPACE = 32
 
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
@@ -110,6 +112,11 @@ class Aligner:
     def align(self, texts: Texts) -> Aligned:
         """Groups of all texts but those whose bytes B doesn't give back."""
         (a, bounds_a), (b, bounds_b) = self.a.encode(texts), self.b.encode(texts)
+        for encoder in (self.a, self.b):
+            if encoder.used > CACHED_IDS:
+                encoder._clear()
+        if len(self.a.pieces) > CACHED_PIECES:
+            self.a.pieces.clear()
         size = self.b_size[b]
         before = np.cumsum(size) - size
         total = np.diff(np.append(before, size.sum())[bounds_b])
