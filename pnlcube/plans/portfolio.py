@@ -138,24 +138,33 @@ def aligned_series(spark: SparkSession, root: str) -> DataFrame:
     return _align(cells, "ts", "label").select("ts", "label", "pnl")
 
 
-def daily_results(spark: SparkSession, root: str, pnl_column: str) -> DataFrame:
-    """``file_name, day, pnl``: one uploaded column's results per calendar date, from lines with a valid date and a value."""
+def dated_results(spark: SparkSession, root: str, pnl_column: str) -> DataFrame:
+    """``file_name, day, pnl`` of every uploaded line with a valid date and a value."""
     lines = read_table(spark, root, "strategy_series").select(
         "file_name", F.to_date(parse_ts(F.col("Date"))).alias("day"), nan_to_null(col(pnl_column)).alias("pnl")
     )
-    return lines.where("day is not null and pnl is not null").groupBy("file_name", "day").agg(exact_sum(F.col("pnl")).alias("pnl"))
+    return lines.where("day is not null and pnl is not null")
+
+
+def daily_results(spark: SparkSession, root: str, pnl_column: str) -> DataFrame:
+    """Each uploaded file's results summed per calendar date."""
+    return dated_results(spark, root, pnl_column).groupBy("file_name", "day").agg(exact_sum(F.col("pnl")).alias("pnl"))
 
 
 def strategy_correlation(spark: SparkSession, root: str, pnl_column: str = "Total_PNL") -> DataFrame:
     """Correlation of the daily PnL of every two uploaded files that share a date.
 
-    A file's result is summed per calendar date before files meet. The
-    correlation is null with fewer than two common dates, or if either file's
-    results are all equal on them.
+    A file's result is summed per calendar date before files meet, in units of its
+    largest value, so its size makes no difference. The correlation is null with
+    fewer than two common dates, or if either file's results are all equal on them.
     """
-    daily = daily_results(spark, root, pnl_column)
+    lines = dated_results(spark, root, pnl_column)
+    largest = lines.groupBy("file_name").agg(F.max(F.abs("pnl")).alias("largest"))
+    share = F.when(F.col("largest") > 0, F.col("pnl") / F.col("largest")).otherwise(0.0)
+    daily = lines.join(largest, "file_name").groupBy("file_name", "day").agg(exact_sum(share).alias("pnl"))
     a = daily.select("day", F.col("file_name").alias("file_a"), F.col("pnl").alias("a"))
     b = daily.select("day", F.col("file_name").alias("file_b"), F.col("pnl").alias("b"))
+    ratio = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     return (
         a.join(b, "day")
@@ -163,7 +172,7 @@ def strategy_correlation(spark: SparkSession, root: str, pnl_column: str = "Tota
         .groupBy("file_a", "file_b")
         .agg(
             F.count(F.lit(1)).alias("common_days"),
-            F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))).alias("correlation"),
+            F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))).alias("correlation"),
         )
     )
 

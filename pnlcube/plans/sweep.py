@@ -123,24 +123,52 @@ def _under_first_values(rows: DataFrame, chosen: DataFrame, names: list[str]) ->
     return kept.drop(*[f"_first_{n}" for n in names])
 
 
-def metric_heatmaps(spark: SparkSession, root: str) -> DataFrame:
-    """The nine metrics aggregated into start-time by end-time matrices per instrument and code.
+def _sliced(rows: DataFrame, chosen: DataFrame, selection: dict[str, list] | None, names: list[str]) -> DataFrame:
+    """``chosen`` rows with the selected parameter values; without a selection, those under their code's first values of ``names``."""
+    if selection is None:
+        return _under_first_values(rows, chosen, names)
+    for name, values in selection.items():
+        chosen = chosen.where(null_safe_in(F.col(name), list(values)))
+    return chosen
+
+
+def metric_heatmaps(
+    spark: SparkSession,
+    root: str,
+    row_axis: str = "start_time",
+    col_axis: str = "end_time",
+    selection: dict[str, list] | None = None,
+    start=SWEEP_START,
+    end=None,
+    dtes=SWEEP_DTES,
+    pnl_columns=SWEEP_PNL,
+) -> DataFrame:
+    """The nine metrics aggregated into matrices of two parameters per instrument and code.
 
-    Default slice of each code: its first sl and tp_pct. It is taken from the
-    rows, so only series that the matrices show are sorted and measured.
+    ``selection`` maps parameters to allowed values; by default each code's first
+    sl and tp_pct. It is taken from the rows, so only series that the matrices
+    show are sorted and measured.
     """
     rows = sweep_rows(spark, root)
-    kept = _under_first_values(rows, filtered_sweep(rows), ["sl", "tp_pct"])
-    return _metric_matrix(metrics_of(kept, SERIES_KEYS, _order()), "start_time", "end_time")
+    kept = _sliced(rows, filtered_sweep(rows, start, end, dtes, pnl_columns), selection, ["sl", "tp_pct"])
+    return _metric_matrix(metrics_of(kept, SERIES_KEYS, _order()), row_axis, col_axis)
 
 
 def stop_target_metrics(
-    spark: SparkSession, root: str, start=SWEEP_START, end=None, dtes=SWEEP_DTES, pnl_columns=SWEEP_PNL
+    spark: SparkSession,
+    root: str,
+    start=SWEEP_START,
+    end=None,
+    dtes=SWEEP_DTES,
+    pnl_columns=SWEEP_PNL,
+    row_axis: str = "sl",
+    col_axis: str = "tp_pct",
+    selection: dict[str, list] | None = None,
 ) -> DataFrame:
-    """The nine metrics by stop-loss and target per instrument and code, for series with the code's first end time."""
+    """The nine metrics by stop-loss and target per instrument and code, for series with the selected (or the code's first) end time."""
     rows = sweep_rows(spark, root)
-    kept = _under_first_values(rows, filtered_sweep(rows, start, end, dtes, pnl_columns), ["end_time"])
-    return _metric_matrix(metrics_of(kept, SERIES_KEYS, _order()), "sl", "tp_pct")
+    kept = _sliced(rows, filtered_sweep(rows, start, end, dtes, pnl_columns), selection, ["end_time"])
+    return _metric_matrix(metrics_of(kept, SERIES_KEYS, _order()), row_axis, col_axis)
 
 
 REMOVED = ["none", "best", "worst", "both"]

@@ -1,6 +1,7 @@
 """Jobs with no reference SQL, checked against brute-force versions computed in the test."""
 
 import os
+import tempfile
 
 import duckdb
 
@@ -123,3 +124,27 @@ def test_strategy_lines_with_bad_dates_are_written(spark, data_dir, tmp_path):
     expected = sum(r["bad_dates"] for r in portfolio.strategy_file_check(spark, root).collect())
     assert bad.count() == expected > 0
     assert {r["reason"] for r in bad.select("reason").distinct().collect()} == {"unparseable date"}
+
+
+def test_metric_matrices_take_other_axes_and_selections(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    usual = sweep.stop_target_metrics(spark, root)
+    code, end_time = usual.select("code").first()[0], sweep.sweep_rows(spark, root).select("end_time").where("end_time is not null").first()[0]
+    turned = sweep.stop_target_metrics(spark, root, row_axis="tp_pct", col_axis="sl")
+    assert turned.select(usual.columns).exceptAll(usual).isEmpty() and turned.count() == usual.count()
+    chosen = sweep.metric_heatmaps(spark, root, "sl", "start_time", {"end_time": [end_time], "code": [code]})
+    assert {r.code for r in chosen.collect()} <= {code}
+
+
+def test_the_size_of_results_does_not_change_their_correlation(spark):
+    # Made-up daily results of three strategies.
+    results = [3.0, -1.25, 0.1, 7.5, -2.0]
+    correlations = []
+    for factor in (1.0, 1e-13, 1e17):
+        root = tempfile.mkdtemp(prefix="correlation-")
+        lines = [(name, f"2024-01-0{i + 1}", p) for i, x in enumerate(results) for name, p in (("a", x * factor), ("b", x * x), ("c", 0.0))]
+        spark.createDataFrame(lines, "file_name string, Date string, Total_PNL double").write.parquet(f"{root}/strategy_series.parquet")
+        found = {(r.file_a, r.file_b): r.correlation for r in portfolio.strategy_correlation(spark, root).collect()}
+        assert found["a", "c"] is None
+        correlations.append(found["a", "b"])
+    assert max(correlations) - min(correlations) < 1e-9
