@@ -10,6 +10,7 @@ penalty at each change of language, so that single odd words don't make spans.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -31,18 +32,27 @@ SPANS = pa.schema(
     ]
 )
 
-# First code points of scripts, in order, with a number for each script; 0 is no script of its own.
+# First code points of scripts, in order, with a number for each script; 0 is none of these.
 SCRIPT_STARTS = [
     *[(0x00, 0), (0x41, 1), (0x5B, 0), (0x61, 1), (0x7B, 0), (0xC0, 1), (0x2B0, 0), (0x370, 2), (0x400, 3), (0x530, 4), (0x590, 5)],
     *[(0x600, 6), (0x700, 0), (0x900, 7), (0x980, 8), (0xA00, 9), (0xB80, 10), (0xC00, 11), (0xE00, 12), (0xE80, 0), (0x10A0, 13)],
     *[(0x1100, 14), (0x1200, 15), (0x1380, 0), (0x1E00, 1), (0x1F00, 2), (0x2000, 0), (0x3040, 16), (0x3100, 0), (0x3400, 17)],
     *[(0xA000, 0), (0xAC00, 14), (0xD7B0, 0), (0xF900, 17), (0xFB00, 0), (0x20000, 17), (0x30000, 0)],
 ]
-N_SCRIPTS = 18
+OTHER_SCRIPT, N_SCRIPTS = 18, 19
+
+
+@lru_cache(maxsize=1)
+def _script_bits() -> np.ndarray:
+    """A bit for the script of every code point that is a letter, and 1 for all else: signs and digits of a script aren't letters."""
+    starts, script = np.array(SCRIPT_STARTS).T
+    found = np.repeat(np.where(script == 0, OTHER_SCRIPT, script), np.diff(np.append(starts, 0x110000)))
+    letter = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+    return np.where(letter, 1 << found, 1).astype(np.int32)
 
 
 def script_sets(words: Words) -> np.ndarray:
-    """The scripts of each word's characters, a bit for each."""
+    """The scripts of each word's letters, a bit for each; other characters set bit 0."""
     d = words.texts.data.astype(np.int64)
     if not len(words):
         return np.zeros(0, np.int64)
@@ -54,8 +64,7 @@ def script_sets(words: Words) -> np.ndarray:
         for i in range(1, size):
             value = value << 6 | d[at + i] & 0x3F
         code[at] = value
-    starts, script = np.array(SCRIPT_STARTS).T
-    bit = np.where(d & 0xC0 == 0x80, 0, 1 << script[np.searchsorted(starts, code, "right") - 1])
+    bit = np.where(d & 0xC0 == 0x80, 0, _script_bits()[code])
     bit[SPACE[words.texts.data]] = 0
     return np.bitwise_or.reduceat(bit, words.start)
 
@@ -119,26 +128,29 @@ class LanguageModel:
         out[foreign & ~foreign.all(1, keepdims=True)] -= 1e3
         return out
 
-    def path(self, scores: np.ndarray, penalty: float) -> np.ndarray:
-        """The language of each word on the best path."""
-        best = int(scores.sum(0).argmax())
-        gain = np.zeros_like(scores, shape=(len(scores) + 1, scores.shape[1]))
-        np.cumsum(scores - scores[:, best : best + 1], 0, out=gain[1:])
-        # No stretch in another language makes up for one change: the best language alone is the best path.
-        if (gain - np.minimum.accumulate(gain, 0)).max() <= penalty:
-            return np.full(len(scores), best)
-        here, back = scores[0].copy(), np.zeros(scores.shape, np.int32)
-        stay = np.arange(scores.shape[1])
-        for t in range(1, len(scores)):
-            top = int(here.argmax())
-            change = here[top] - penalty > here
-            back[t] = np.where(change, top, stay)
-            here = np.where(change, here[top] - penalty, here) + scores[t]
-        out = np.empty(len(scores), np.int64)
-        out[-1] = here.argmax()
-        for t in range(len(scores) - 1, 0, -1):
-            out[t - 1] = back[t, out[t]]
-        return out
+
+def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
+    """The language of each word on the path with the highest sum of ``scores``, less ``penalty`` for each change."""
+    best = int(scores.sum(0).argmax())
+    gain = np.zeros_like(scores, shape=(len(scores) + 1, scores.shape[1]))
+    np.cumsum(scores - scores[:, best : best + 1], 0, out=gain[1:])
+    # The best language alone is the best path if no stretch in another makes up for one change,
+    # and no first and last stretch together do, which covers paths without the best language.
+    stretch = (gain - np.minimum.accumulate(gain, 0)).max()
+    if stretch <= penalty and gain.max() + (gain[-1] - gain).max() <= penalty:
+        return np.full(len(scores), best)
+    here, back = scores[0].copy(), np.zeros(scores.shape, np.int32)
+    stay = np.arange(scores.shape[1])
+    for t in range(1, len(scores)):
+        top = int(here.argmax())
+        change = here[top] - penalty > here
+        back[t] = np.where(change, top, stay)
+        here = np.where(change, here[top] - penalty, here) + scores[t]
+    out = np.empty(len(scores), np.int64)
+    out[-1] = here.argmax()
+    for t in range(len(scores) - 1, 0, -1):
+        out[t - 1] = back[t, out[t]]
+    return out
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
@@ -159,13 +171,12 @@ def _label(model, penalty: float):
             scores = known.scores(words) if known.langs else np.zeros((len(words), 0))
             letters = script_sets(words) & ~1 != 0
             labels, sure, spans = [], [], []
-            for i, (a, b) in enumerate(pairwise(words.bounds.tolist())):
-                lettered = letters[a:b].any() or any(c.isalpha() for c in part.column("text")[i].as_py() or "")
-                if not lettered or not known.langs:
+            for a, b in pairwise(words.bounds.tolist()):
+                if not letters[a:b].any() or not known.langs:
                     labels.append(UNKNOWN), sure.append(0.0), spans.append([])
                     continue
-                path = known.path(scores[a:b], penalty)
-                size = (words.end[a:b] - words.start[a:b]) * (letters[a:b] | ~letters[a:b].any())
+                path = best_path(scores[a:b], penalty)
+                size = (words.end[a:b] - words.start[a:b]) * letters[a:b]
                 share = np.bincount(path, size, len(known.langs))
                 first = int(share.argmax())
                 rival = scores[a:b][path == first].sum(0)

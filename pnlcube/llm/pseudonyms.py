@@ -5,7 +5,8 @@ credentials are found in the text and replaced by keyed permutations of
 themselves. A Feistel network permutes each kind within its format: digits stay
 digits and letters stay letters, card numbers stay valid, IP addresses and dates
 stay in range. The same value gets the same pseudonym in every document, two
-values never share one, and without the key none can be traced back.
+values never share one, and without the key none can be traced back. Spelling
+doesn't count: spaces, hyphens and capitals are set aside first and put back.
 
 Numbers count only if they are valid: card numbers by their check digit, dates
 by the calendar, IP parts by their range. Others are left as they stand.
@@ -13,6 +14,8 @@ by the calendar, IP parts by their range. Others are left as they stand.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,19 +103,58 @@ def check_sum(digits: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda total, x: add(total, x["d"], x["i"]))
 
 
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _spelled(digits: Column, old: Column) -> Column:
+    """``digits`` with the separators of ``old``, a text with as many digits."""
+
+    def one(new: Column, c: Column, i: Column) -> Column:
+        nth = F.length(_digits(F.substring(old, F.lit(1), i + 1)))
+        return F.when(c.between("0", "9"), F.substring(new, nth, F.lit(1))).otherwise(c)
+
+    return _once(digits, lambda new: F.array_join(F.transform(F.split(old, ""), lambda c, i: one(new, c, i)), ""))
+
+
 def _card(text: Column, key: str) -> Column:
     """All digits but the last are permuted, and the last makes the number valid again."""
-    body = permuted_text(F.substring(text, F.lit(1), F.length(text) - 1), key, "card")
-    rest = check_sum(F.concat(F.regexp_replace(body, "[ -]", ""), F.lit("0"))) % 10
-    return F.concat(body, ((10 - rest) % 10).cast("string"))
+
+    def valid(body: Column) -> Column:
+        return F.concat(body, ((10 - check_sum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string"))
+
+    bare = _digits(text)
+    return _spelled(_once(permuted_text(F.substring(bare, F.lit(1), F.length(bare) - 1), key, "card"), valid), text)
+
+
+def _phone(text: Column, key: str) -> Column:
+    """The last ten digits are permuted, so a number is the same with and without its country; the first after a plus stays."""
+    bare = _digits(text)
+    stay = F.greatest(F.length(bare) - 10, text.startswith("+").cast("int"))
+    new = permuted_text(F.substring(bare, stay + 1, F.length(bare)), key, "phone")
+    return _spelled(F.concat(F.substring(bare, F.lit(1), stay), new), text)
+
+
+def _mail_name(text: Column, key: str) -> Column:
+    """Letters and digits are permuted in lower case, and capitals put back where they were."""
+
+    def capitals(new: Column) -> Column:
+        each = F.transform(F.split(text, ""), lambda c, i: F.when(c.between("A", "Z"), F.upper(F.substring(new, i + 1, F.lit(1)))).otherwise(F.substring(new, i + 1, F.lit(1))))
+        return F.array_join(each, "")
+
+    return _once(permuted_text(F.lower(text), key, "email"), capitals)
 
 
 def _address(text: Column, key: str) -> Column:
     parts = F.transform(F.split(text, r"\."), lambda p: p.cast("long"))
     whole = F.aggregate(parts, F.lit(0).cast("long"), lambda total, p: total * 256 + p)
     new = permuted_number(whole, 1 << 16, 1 << 16, key, "ip")
-    # A one-element array keeps the permuted number, so that it is worked out once.
-    return F.transform(F.array(new), lambda n: F.concat_ws(".", *[F.shiftright(n, s).bitwiseAND(255) for s in (24, 16, 8, 0)]))[0]
+    return _once(new, lambda n: F.concat_ws(".", *[F.shiftright(n, s).bitwiseAND(255) for s in (24, 16, 8, 0)]))
 
 
 def _date(text: Column, key: str) -> Column:
@@ -125,17 +167,16 @@ def pseudonym(found: Column, key: str) -> Column:
     in_range = ~F.exists(F.split(found, r"\."), lambda p: p.cast("int") > 255)
     day = F.try_to_date(found, "yyyy-MM-dd")
     at = F.instr(found, "@")
-    name = F.concat(permuted_text(F.substring(found, F.lit(1), at - 1), key, "email"), F.substring(found, at, F.length(found)))
-    country = F.regexp_extract(found, r"^(?:\+\d{1,3}[ .-]?)?", 0)
+    name = F.concat(_mail_name(F.substring(found, F.lit(1), at - 1), key), F.substring(found, at, F.length(found)))
     phone = _whole(found, PHONE) | _whole(found, INTERNATIONAL)
     return (
         F.when(at > 1, name)
         .when(_whole(found, DATE), F.when(day.between("1800-01-01", "2199-12-31"), _date(found, key)).otherwise(found))
         .when(_whole(found, IP), F.when(in_range, _address(found, key)).otherwise(found))
-        .when(phone, F.concat(country, permuted_text(F.substring(found, F.length(country) + 1, F.length(found)), key, "phone")))
+        .when(phone, _phone(found, key))
         .when(
             _whole(found, CARD),
-            F.when(check_sum(F.regexp_replace(found, "[ -]", "")) % 10 == 0, _card(found, key)).otherwise(found),
+            F.when(check_sum(_digits(found)) % 10 == 0, _card(found, key)).otherwise(found),
         )
         .when(found.startswith("AKIA"), F.concat(F.lit("AKIA"), permuted_text(F.substring(found, 5, 16), key, "access key")))
         .otherwise(permuted_text(found, key, "secret"))

@@ -1,6 +1,7 @@
 """Corpus operators against plain brute-force versions, on small texts made up for these tests."""
 
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pnlcube.llm.decontamination import benchmark_matches
-from pnlcube.llm.languages import language_spans, learn_languages
+from pnlcube.llm.languages import best_path, language_spans, learn_languages
 from pnlcube.llm.near_duplicates import _alike_in_block, near_duplicates
 from pnlcube.llm.packing import hilbert_keys, pack_documents
 from pnlcube.llm.pseudonyms import permuted_number, pseudonymised
@@ -233,6 +234,36 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert spark.range(35).select(F.countDistinct(permuted_number(F.col("id"), 5, 7, "k", "d"))).first()[0] == 35
 
 
+def test_spellings_of_one_value_stay_linked(spark):
+    # All of these are made up for the test.
+    spellings = [
+        ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"],
+        ["555-123-4567", "(555) 123-4567", "+1 555 123 4567", "+15551234567"],
+        ["jo.doe7@example.com", "Jo.Doe7@example.com", "JO.DOE7@example.com"],
+    ]
+    flat = [x for group in spellings for x in group]
+    df = spark.createDataFrame(list(enumerate(flat)), "doc_id int, text string")
+    new = {flat[r.doc_id]: r.text for r in pseudonymised(df, "key").collect()}
+    for old, text in new.items():
+        assert text != old and re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text.split("@")[0]))) == re.sub(
+            "[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", old.split("@")[0]))
+        )
+    assert len({re.sub("[^0-9]", "", new[x]) for x in spellings[0]}) == 1
+    assert len({re.sub("[^0-9]", "", new[x])[-10:] for x in spellings[1]}) == 1
+    assert len({new[x].lower() for x in spellings[2]}) == 1
+
+
+def test_best_path_equals_brute_force():
+    rng = np.random.default_rng(4)
+    paths = np.array(list(itertools.product(range(3), repeat=5)))
+    changes = np.count_nonzero(np.diff(paths, axis=1), axis=1)
+    for _ in range(500):
+        scores, penalty = rng.normal(0, 3, (5, 3)), rng.uniform(0, 8)
+        worth = scores[np.arange(5), paths].sum(1) - penalty * changes
+        found = (paths == best_path(scores, penalty)).all(1)
+        assert abs(worth[found][0] - worth.max()) < 1e-9
+
+
 def test_secrets_after_names_in_any_case(spark):
     # Names and secrets are made up for the test.
     names = ['TOKEN = "', "API_KEY=", "Password: ", "secret="]
@@ -246,7 +277,7 @@ def test_languages_and_toxicity_on_held_out_rows(spark, data_dir):
     learn = F.col("doc_id") % 2 == 0
     found = language_spans(docs.where(~learn), learn_languages(docs.where(learn))).join(docs.select("doc_id", "lang"), "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ... 4")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ... 4"), (4, "3 × 4 = 12"), (5, "10 ÷ 2"), (6, "١٢٣"), (7, "१२३")], "doc_id long, text string")
     assert {r.lang_pred for r in language_spans(odd, learn_languages(docs)).collect()} == {"und"}
     labelled = docs.join(spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet"), "doc_id")
     scores = toxicity_scores(labelled.where(~learn), learn_toxicity(labelled.where(learn))).join(labelled, "doc_id").toPandas()
