@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pnlcube.llm.components import components
-from pnlcube.llm.text import Texts, documents_table, id_and_text, in_batches, mix, shingles, sliced, stored
+from pnlcube.llm.text import Texts, documents_table, id_and_text, in_batches, mix, shingles, sliced, stored, stored_result
 
 WORDS = 5
 PERCENT = 75
@@ -34,17 +34,20 @@ LEAST_SHARED = 13
 LEAST_ESTIMATE = 0.375
 LEADER_ROUNDS = 2
 # Lists of more documents are compared block by block, on longer sketches.
-SHORT_LIST = 64
+SHORT_LIST = 16
 BLOCK_DOCS = 1024
-WIDE_SKETCH = 256
-# The least share of the union's values, 256 at least, that both have; 7 standard deviations below 75 %.
-LEAST_WIDE_ESTIMATE = 0.55
+# Values of a long sketch, 32 bits each; sets up to this size are compared whole.
+WIDE_SKETCH = 512
+# The least share of the union's values, 512 at least, that both have; 6 standard deviations below 75 %.
+LEAST_WIDE_ESTIMATE = 0.63
+# Different shingles can agree in 32 bits, which moves a share by less than this.
+ROUNDING = 0.01
 LAST = np.uint64((1 << 64) - 1)
 
 SKETCHES = pa.schema(
     [("doc_id", pa.int64()), ("n", pa.int64()), ("sum1", pa.int64()), ("sum2", pa.int64()), ("sketch", pa.list_(pa.int64()))]
 )
-WIDE = pa.schema([("doc_id", pa.int64()), ("wide", pa.list_(pa.int64()))])
+WIDE = pa.schema([("doc_id", pa.int64()), ("wide", pa.list_(pa.int32()))])
 PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -165,11 +168,16 @@ def _across(placed: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
+def wide_sketch(shingles: np.ndarray) -> np.ndarray:
+    """The upper halves of the least values of a sorted set."""
+    return (shingles[:WIDE_SKETCH] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _wide_sketches(words: int):
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in sliced(batches):
-            values = [s[:WIDE_SKETCH].view(np.int64) for s in shingle_sets(part.column("text"), words)]
-            yield pa.record_batch([part.column("doc_id"), pa.array(values, pa.list_(pa.int64()))], schema=WIDE)
+            values = [wide_sketch(s) for s in shingle_sets(part.column("text"), words)]
+            yield pa.record_batch([part.column("doc_id"), pa.array(values, pa.list_(pa.int32()))], schema=WIDE)
 
     return task
 
@@ -191,12 +199,12 @@ def _alike_in_block(percent: int):
             has[owner[part], column[part] - at] = 1
             shared += has @ has.T
         # Each pair is compared up to where the shorter of its sketches ends, so that both are whole there.
-        values, ends = wide.flatten().to_numpy().view(np.uint64), np.cumsum(sizes)
-        last = np.where(n > WIDE_SKETCH, values[ends - 1], LAST)
+        values, ends = wide.flatten().to_numpy().view(np.uint32), np.cumsum(sizes)
+        last = np.where(n > WIDE_SKETCH, values[ends - 1], np.uint32((1 << 32) - 1))
         within = np.stack([np.searchsorted(values[end - size : end], last, "right") for size, end in zip(sizes, ends, strict=True)])
         alike = shared / (within + within.T - shared)
         whole = n <= WIDE_SKETCH
-        near = alike >= np.where(whole[:, None] & whole, percent / 100 - 1e-4, LEAST_WIDE_ESTIMATE)
+        near = alike >= np.where(whole[:, None] & whole, percent / 100 - ROUNDING, LEAST_WIDE_ESTIMATE)
         a, b = np.nonzero(near & (component[:, None] != component) & (docs[:, None] > docs))
         return pa.table([docs[a], docs[b]], schema=PAIRS)
 
@@ -218,17 +226,7 @@ def _across_long(placed: DataFrame, docs: DataFrame, words: int, percent: int) -
     return dealt.groupBy("value", "low", "high").applyInArrow(_alike_in_block(percent), from_arrow_schema(PAIRS)).distinct()
 
 
-def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` of every document.
-
-    Documents are linked if 100 * intersection >= ``percent`` * union of their
-    sets of ``words``-word shingles, A-Z lower-cased. A text with fewer words is
-    one shingle; without words, or null, it has none and is linked with nothing.
-    ``component_id`` is the least ``doc_id`` that links lead to, and ``kept``
-    marks that document. Other columns are ignored, repeated rows of a
-    ``doc_id`` count as one document, and an empty table gives no rows.
-    """
-    docs = id_and_text(docs)
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     sketches = stored(in_batches(docs, _sketches(words), SKETCHES), "sketches")
     key = ["n", "sum1", "sum2"]
     classes = stored(sketches.where("n > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id"), F.min_by("sketch", "doc_id").alias("sketch")), "classes")
@@ -255,6 +253,20 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     return out.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
+def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` of every document.
+
+    Documents are linked if 100 * intersection >= ``percent`` * union of their
+    sets of ``words``-word shingles, A-Z lower-cased. A text with fewer words is
+    one shingle; without words, or null, it has none and is linked with nothing.
+    ``component_id`` is the least ``doc_id`` that links lead to, and ``kept``
+    marks that document. Other columns are ignored, repeated rows of a
+    ``doc_id`` count as one document, and an empty table gives no rows.
+    """
+    docs = id_and_text(docs)
+    return stored_result(docs.sparkSession, lambda: _grouped(docs, words, percent), "near-duplicates")
+
+
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
     return near_duplicates(documents_table(spark, root))

@@ -11,6 +11,7 @@ A word is a maximal run of bytes other than space and the control characters
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import ContextVar
 from functools import lru_cache
 
 import numpy as np
@@ -43,13 +44,36 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+# Folders written by ``stored`` since the innermost ``stored_result`` began; None outside of any.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder that all executors share and read it back, which cuts its lineage."""
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
+    if _WRITTEN.get() is not None:
+        _WRITTEN.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What ``build()`` returns, stored; the tables that it stored on the way are deleted."""
+    outer, own = _WRITTEN.get(), []
+    _WRITTEN.set(own)
+    try:
+        out = stored(build(), name)
+        result = own.pop()
+    finally:
+        _WRITTEN.set(outer)
+        for folder in own:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    if outer is not None:
+        outer.append(result)
+    return out
+
+
 def in_batches(df: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:
     """``df.mapInArrow(task)`` with its result's columns given as an Arrow schema."""
     return df.mapInArrow(task, from_arrow_schema(schema))

@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pnlcube.llm.decontamination import benchmark_matches
 from pnlcube.llm.languages import best_path, language_spans, learn_languages
-from pnlcube.llm.near_duplicates import _alike_in_block, near_duplicates
+from pnlcube.llm.near_duplicates import _alike_in_block, near_duplicates, wide_sketch
 from pnlcube.llm.packing import hilbert_keys, pack_documents
 from pnlcube.llm.pseudonyms import permuted_number, pseudonymised
 from pnlcube.llm.quality import text_quality
@@ -24,7 +25,7 @@ from pnlcube.llm.token_counts import token_counts
 from pnlcube.llm.token_files import read_segment, read_token_files, write_segment, write_token_files
 from pnlcube.llm.tokens import BYTE_LEVEL, WORD_LEVEL, tokenizer_file
 from pnlcube.llm.toxicity import learn_toxicity, toxicity_scores
-from pnlcube.session import new_output_dir
+from pnlcube.session import new_output_dir, shared_dir
 
 random.seed(5)
 VOCABULARY = ["".join(random.choices("abdeiklmnorstu", k=random.randint(2, 8))) for _ in range(400)]
@@ -161,6 +162,13 @@ def test_near_duplicates(docs, empty, monkeypatch):
     assert near_duplicates(empty).count() == 0
 
 
+def test_only_the_result_stays_stored(spark, docs):
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "pnlcube"
+    before = set(folder.glob("*")) if folder.exists() else set()
+    near_duplicates(docs)
+    assert len(set(folder.glob("*")) - before) == 1
+
+
 def test_short_texts_inside_longer_copies_are_linked(spark):
     texts = []
     for _ in range(150):  # 31 shingles in 41: the longer text's sketch lacks some values of the shorter one
@@ -174,9 +182,9 @@ def test_long_lists_keep_texts_inside_longer_copies():
     rng, sketches = np.random.default_rng(3), []
     for _ in range(150):
         longer = rng.integers(0, 1 << 64, 4000, np.uint64)
-        sketches += [np.sort(s)[:256].view(np.int64) for s in (longer[:3000], longer)]
+        sketches += [wide_sketch(np.sort(s)) for s in (longer[:3000], longer)]
     ids = np.arange(len(sketches))
-    block = pa.table({"doc_id": ids, "component": ids, "n": np.tile([3000, 4000], 150), "wide": pa.array(sketches, pa.list_(pa.int64()))})
+    block = pa.table({"doc_id": ids, "component": ids, "n": np.tile([3000, 4000], 150), "wide": pa.array(sketches, pa.list_(pa.int32()))})
     found = _alike_in_block(75)(block)
     assert set(zip(found["a"].to_pylist(), found["b"].to_pylist(), strict=True)) == {(i + 1, i) for i in range(0, len(ids), 2)}
 
