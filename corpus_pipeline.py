@@ -7,6 +7,8 @@ folder with the other tables. All but the last return the columns of
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from pnlcube.llm.near_duplicates import near_duplicates
 from pnlcube.llm.packing import pack_documents
 from pnlcube.llm.pseudonyms import pseudonymised
 from pnlcube.llm.quality import text_quality
-from pnlcube.llm.text import stored
+from pnlcube.llm.text import stored_result
 from pnlcube.llm.tokens import WORD_LEVEL, tokenizer_file
 
 
@@ -58,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table, storing what each returns."""
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored_result(spark, partial(stage, spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
