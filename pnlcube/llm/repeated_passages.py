@@ -1,11 +1,13 @@
 """Removal of passages that an earlier document has too, by suffix sorting.
 
 A passage counts from ``LENGTH`` bytes on. Every window of that length has an
-anchor, the 12-byte gram of least hash in it, so equal windows have equal
+anchor, the 20-byte gram of least hash in it, so equal windows have equal
 anchors. Only stretches around anchors that several documents share go on; they
-are dealt out by anchor, which brings all copies of a window together.
+are dealt out by anchor, which brings all copies of a window together. What a
+task already sees repeated in its own slice of documents isn't compared again,
+so a passage that very many documents have doesn't gather in one place.
 
-There a suffix array is built in two stages. Suffixes smaller than their
+For stretches that are alike only in part a suffix array is built in two stages. Suffixes smaller than their
 successor are sorted directly. The others follow from them: when buckets of
 equal first byte are scanned in order, each suffix found puts the one that
 starts a byte earlier next in its own bucket. Neighbours in the array with a
@@ -20,18 +22,24 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pnlcube.llm.text import Texts, documents_table, id_and_text, in_batches, sliced, stored
+from pnlcube.llm.text import Texts, documents_table, id_and_text, in_batches, mix, sliced, stored
 
 LENGTH = 50
-GRAM = 12
+GRAM = 20
+# Anchors are compared bucket by bucket; below that, 32 bits tell them apart.
+BUCKET_BITS = 10
 SORTED_BYTES = 1 << 22
 
-ANCHORS = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32())])
-SHARED = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("digest", pa.string()), ("text", pa.string()), ("starts", pa.list_(pa.int32()))])
-STRETCHES = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("stretch", pa.binary())])
+# Columns of many anchors, packed by ``_packed``. A negative ``starts`` value (its complement) marks an anchor already known to be shared.
+ANCHORS = pa.schema([("bucket", pa.int32()), ("anchors", pa.binary()), ("docs", pa.binary()), ("starts", pa.binary())])
+SHARED = pa.schema([("doc_id", pa.int64()), ("start", pa.int32())])
+# Without its bytes, a stretch is one that a smaller document is known to have too; its anchor is random then.
+STRETCHES = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("stretch", pa.binary())])
 CUTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())])
 
@@ -57,11 +65,87 @@ def anchor_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return grams[at[first]].view(np.int64), text[inside[first]], inside[first], inside[last]
 
 
+def _scattered(docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A random value for each place in a document."""
+    return mix(mix(docs.view(np.uint64)) ^ starts.astype(np.uint64)).view(np.int64)
+
+
+def _groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal values begin, and the run of each value."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(new), np.cumsum(new) - 1
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Values with their first bytes together, then their second and so on, which compresses better."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All values of a column of ``_packed`` arrays."""
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T for x in column]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
+
+
 def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in sliced(batches):
         texts, ids = Texts(part.column("text")), part.column("doc_id").to_numpy()
         anchor, text, first, _ = anchor_runs(texts)
-        yield pa.record_batch([anchor, ids[text], (first - texts.bounds[text]).astype(np.int32)], schema=ANCHORS)
+        docs, start = ids[text], (first - texts.bounds[text]).astype(np.int32)
+        order = np.argsort(anchor, kind="stable")
+        begin, group = _groups(anchor[order])
+        other = docs[order] != docs[order[begin]][group]
+        # An anchor of several documents here goes on for two of them; its other places need no more proof.
+        known = np.zeros(len(begin), bool)
+        known[group[other]] = True
+        known = known[group]
+        known[begin] = False
+        at = np.flatnonzero(other)
+        known[at[_groups(group[at])[0]]] = False
+        known = order[known]
+        anchor[known] = _scattered(docs[known], start[known])
+        start[known] = ~start[known]
+        bucket = (mix(anchor.view(np.uint64)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        begin, _ = _groups(bucket[order])
+        columns = [anchor.astype(np.int32)[order], docs[order], start[order]]
+        packed = [pa.array([_packed(x) for x in np.split(c, begin[1:])][: len(begin)], pa.binary()) for c in columns]
+        yield pa.record_batch([bucket[order[begin]], *packed], schema=ANCHORS)
+
+
+def _shared(bucket: pa.Table) -> pa.Table:
+    """Places of a bucket's anchors that several documents have."""
+    anchor, docs, start = _unpacked(bucket["anchors"], np.int32), _unpacked(bucket["docs"], np.int64), _unpacked(bucket["starts"], np.int32)
+    known = start < 0
+    order = np.flatnonzero(~known)
+    order = order[np.argsort(anchor[order])]
+    begin, group = _groups(anchor[order])
+    if len(order):
+        several = np.minimum.reduceat(docs[order], begin) != np.maximum.reduceat(docs[order], begin)
+        order = order[several[group]]
+    return pa.table([np.concatenate([docs[known], docs[order]]), np.concatenate([~start[known], start[order]])], schema=SHARED)
+
+
+def repeated_whole(stretches: Texts, docs: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has the very same stretch."""
+    if not len(docs):
+        return np.zeros(0, bool)
+    h = stretches.span_hashes(stretches.bounds[:-1], stretches.bounds[1:])
+    order = np.lexsort((docs, h))
+    begin, group = _groups(h[order])
+    least = np.empty(len(docs), np.int64)
+    least[order] = order[begin][group]
+    again = np.flatnonzero((docs > docs[least]) & (stretches.sizes == stretches.sizes[least]))
+    out = np.zeros(len(docs), bool)
+    if len(again):  # equal hashes aren't proof
+        sizes = stretches.sizes[again]
+        begins = np.cumsum(sizes) - sizes
+        inside = np.arange(sizes.sum()) - np.repeat(begins, sizes)
+        one, two = (stretches.data[np.repeat(stretches.bounds[x], sizes) + inside] for x in (again, least[again]))
+        out[again] = np.logical_and.reduceat(one == two, begins)
+    return out
 
 
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,9 +154,17 @@ def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, text, first, last = anchor_runs(texts)
         lists = part.column("starts")
         owner = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy())
-        shared = np.isin(first, texts.bounds[owner] + lists.flatten().to_numpy())
+        shared = np.zeros(len(texts.data) + 1, bool)
+        shared[texts.bounds[owner] + lists.flatten().to_numpy()] = True
+        shared = shared[first]
         anchor, text, first, last = anchor[shared], text[shared], first[shared], last[shared]
-        yield pa.record_batch([anchor, ids[text], first - texts.bounds[text], texts.spans(first, last + LENGTH)], schema=STRETCHES)
+        docs, start, end = ids[text], first - texts.bounds[text], last + LENGTH - texts.bounds[text]
+        again = repeated_whole(Texts(texts.spans(first, last + LENGTH)), docs)
+        anchor[again] = _scattered(docs[again], start[again])
+        kept = np.flatnonzero(~again)
+        place = np.where(again, 0, np.cumsum(~again) - 1)
+        stretch = texts.spans(first[kept], last[kept] + LENGTH).take(pa.array(place, mask=again))
+        yield pa.record_batch([anchor, docs, start, end, stretch], schema=STRETCHES)
 
 
 def suffix_array(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -145,8 +237,15 @@ def repeated_windows(stretches: Texts, docs: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _cuts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def work(table: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
+    def work(table: pa.Table) -> tuple[pa.Table, pa.Table]:
         """Spans to cut, and the stretches that hold the first copy of something under the last anchor."""
+        whole = repeated_whole(Texts(table["stretch"].combine_chunks()), table["doc_id"].to_numpy())
+        gone, table = table.filter(pa.array(whole)).select(CUTS.names), table.filter(pa.array(~whole))
+        anchors, docs = table["anchor"].to_numpy(), table["doc_id"].to_numpy()
+        begin, group = _groups(anchors)
+        several = np.minimum.reduceat(docs, begin) != np.maximum.reduceat(docs, begin)
+        several[-1] = True
+        table = table.filter(pa.array(several[group]))
         anchors, docs, starts = (table[c].to_numpy() for c in ("anchor", "doc_id", "start"))
         stretches = Texts(table["stretch"].combine_chunks())
         again, first = repeated_windows(stretches, docs)
@@ -157,29 +256,24 @@ def _cuts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin = np.flatnonzero(new)
         end = np.append(begin[1:], len(again))[: len(begin)] - 1
         shift = starts[stretch[begin]] - stretches.bounds[stretch[begin]]
-        cuts = pa.record_batch([docs[stretch[begin]], again[begin] + shift, again[end] + shift + LENGTH], schema=CUTS)
+        cuts = pa.table([docs[stretch[begin]], again[begin] + shift, again[end] + shift + LENGTH], schema=CUTS)
         needed = np.unique(np.searchsorted(stretches.bounds, first, "right") - 1)
-        return cuts, table.take(pa.array(needed[anchors[needed] == anchors[-1]]))
+        return pa.concat_tables([gone, cuts]), table.take(pa.array(needed[anchors[needed] == anchors[-1]]))
 
     held, size = [], 0
     for batch in batches:
+        known = batch.column("stretch").is_null()
+        yield batch.filter(known).select(CUTS.names)
+        batch = batch.filter(pc.invert(known))
         held.append(pa.Table.from_batches([batch]))
         size += batch.nbytes
         if size >= SORTED_BYTES:
             # Rows come by anchor and document: what was first here is all that later rows of the last anchor need.
             cuts, rest = work(pa.concat_tables(held))
-            yield cuts
+            yield from cuts.to_batches()
             held, size = [rest], 0
     if held and sum(t.num_rows for t in held):
-        yield work(pa.concat_tables(held))[0]
-
-
-def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in sliced(batches):
-        texts = Texts(part.column("text"))
-        raw, at = texts.data.tobytes(), texts.bounds.tolist()
-        digest = [hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(at, at[1:])]
-        yield pa.record_batch([part.column("doc_id"), texts.sizes, pa.array(digest, pa.string()), part.column("text"), part.column("starts")], schema=SHARED)
+        yield from work(pa.concat_tables(held))[0].to_batches()
 
 
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,6 +291,19 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), RESULT, strict=True)], schema=RESULT)
 
 
+def _shared_places(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``doc_id, starts``: where documents have anchors that others have too; ``copies`` are left out."""
+    places = in_batches(docs, _anchors, ANCHORS).groupBy("bucket").applyInArrow(_shared, from_arrow_schema(SHARED))
+    return places.repartition("doc_id").join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+
+
+def _cuts_of(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``doc_id, starts, ends``: the spans that smaller documents have too."""
+    stretches = in_batches(docs.join(places, "doc_id"), _stretches, STRETCHES)
+    ordered = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    return in_batches(ordered, _cuts, CUTS).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of every document once repeated passages are cut.
 
@@ -206,26 +313,20 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Other columns are ignored; an empty table gives no rows.
     """
     docs = id_and_text(docs)
-    anchors = in_batches(docs, _anchors, ANCHORS).repartition("anchor")
-    several = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    starts = anchors.join(several.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    found = in_batches(docs.join(starts, "doc_id", "left"), _digests, SHARED)
-    found = stored(found.withColumn("text", F.when(F.col("starts").isNotNull(), F.col("text"))), "documents")
-
+    found = stored(docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")), "digests")
     # A copy of a whole text goes entirely, and only its first copy needs comparing with other texts.
-    copies = found.where(f"n_bytes >= {LENGTH}").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    found = found.join(copies.select("digest", "first"), "digest", "left").withColumn("copy", F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)))
-    stretches = in_batches(found.where("starts is not null and not copy").select("doc_id", "text", "starts"), _stretches, STRETCHES)
-    ordered = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-    cuts = in_batches(ordered, _cuts, CUTS).groupBy("doc_id").agg(F.collect_list("start").alias("begins"), F.collect_list("end").alias("ends"))
-    cuts = stored(cuts, "cuts")
+    first = found.where(f"n_bytes >= {LENGTH}").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = stored(found.join(first.select("digest", "first"), "digest").where("first < doc_id").select("doc_id"), "copies")
+
+    cuts = stored(_cuts_of(docs, stored(_shared_places(docs, copies), "shared-places")), "cuts")
 
-    cut = found.where("starts is not null and not copy").join(cuts, "doc_id").select("doc_id", "text", F.col("begins").alias("starts"), "ends")
-    rest = found.join(cuts.select("doc_id"), "doc_id", "left_anti").select(
+    changed = in_batches(docs.join(cuts, "doc_id"), _without, RESULT)
+    rest = found.join(cuts.select("doc_id"), "doc_id", "left_anti").join(copies.withColumn("copy", F.lit(True)), "doc_id", "left")
+    rest = rest.withColumn("copy", F.coalesce("copy", F.lit(False))).select(
         *["doc_id", "n_bytes", F.when(F.col("copy"), F.col("n_bytes")).otherwise(0).alias("n_removed")],
         *[F.col("copy").cast("long").alias("n_spans"), F.when(F.col("copy"), F.sha2(F.lit(""), 256)).otherwise(F.col("digest")).alias("kept_sha256")],
     )
-    return in_batches(cut, _without, RESULT).union(rest)
+    return changed.union(rest)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pnlcube.llm.packing import hilbert_keys, pack_documents
 from pnlcube.llm.pseudonyms import permuted_number, pseudonymised
 from pnlcube.llm.quality import text_quality
 from pnlcube.llm.range_coder import decode_blocks, encode_blocks
-from pnlcube.llm.repeated_passages import suffix_array, without_repeats
+from pnlcube.llm.repeated_passages import _anchors, _unpacked, suffix_array, without_repeats
 from pnlcube.llm.token_counts import token_counts
 from pnlcube.llm.token_files import read_segment, read_token_files, write_segment, write_token_files
 from pnlcube.llm.tokens import BYTE_LEVEL, WORD_LEVEL, tokenizer_file
@@ -147,6 +147,14 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def test_a_passage_of_every_document_does_not_gather_in_one_place():
+    passage = " ".join(f"word{i}" for i in range(60))
+    texts = [f"text {i} {passage} {i * i}" for i in range(300)]
+    found = pa.Table.from_batches(_anchors([pa.record_batch({"doc_id": np.arange(300), "text": texts})]))
+    open_places = _unpacked(found["anchors"], np.int32)[_unpacked(found["starts"], np.int32) >= 0]
+    assert np.unique(open_places, return_counts=True)[1].max() <= 2
+
+
 def test_near_duplicates(docs, empty, monkeypatch):
     monkeypatch.setattr("pnlcube.llm.near_duplicates.SHORT_LIST", 2)
     got, sets, root = {r.doc_id: r for r in near_duplicates(docs).collect()}, [], list(range(len(TEXTS)))
