@@ -316,13 +316,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     found = stored(docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")), "digests")
     # A copy of a whole text goes entirely, and only its first copy needs comparing with other texts.
     first = found.where(f"n_bytes >= {LENGTH}").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = stored(found.join(first.select("digest", "first"), "digest").where("first < doc_id").select("doc_id"), "copies")
+    found = found.join(first.select("digest", "first"), "digest", "left")
+    found = stored(found.withColumn("copy", F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))), "copies")
 
-    cuts = stored(_cuts_of(docs, stored(_shared_places(docs, copies), "shared-places")), "cuts")
+    cuts = stored(_cuts_of(docs, stored(_shared_places(docs, found.where("copy").select("doc_id")), "shared-places")), "cuts")
 
     changed = in_batches(docs.join(cuts, "doc_id"), _without, RESULT)
-    rest = found.join(cuts.select("doc_id"), "doc_id", "left_anti").join(copies.withColumn("copy", F.lit(True)), "doc_id", "left")
-    rest = rest.withColumn("copy", F.coalesce("copy", F.lit(False))).select(
+    rest = found.join(cuts.select("doc_id"), "doc_id", "left_anti").select(
         *["doc_id", "n_bytes", F.when(F.col("copy"), F.col("n_bytes")).otherwise(0).alias("n_removed")],
         *[F.col("copy").cast("long").alias("n_spans"), F.when(F.col("copy"), F.sha2(F.lit(""), 256)).otherwise(F.col("digest")).alias("kept_sha256")],
     )
