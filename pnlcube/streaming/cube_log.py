@@ -11,7 +11,7 @@ the batches in it is written last, so readers change over in one step.
 Layout under the cube folder::
 
     parts/batch=<id>/        partial cube of one batch
-    pending/batch=<id>/      file paths a batch is about to merge
+    pending/batch=<id>/      files a batch is about to merge, with their cube keys
     manifest/batch=<id>/     file paths merged by that batch
     committed/batch=<id>/    one row, written last: with this file the batch counts
     quarantine/batch=<id>/   rows set aside by that batch
@@ -28,9 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlcube.functions.columns import exact_sum
-from pnlcube.operators.cube import INTRADAY_CUBE_SCHEMA, INTRADAY_KEYS, INTRADAY_PARTITIONS, build_intraday_cube, write_cube
+from pnlcube.operators.cube import (
+    FILE_KEYS_SCHEMA,
+    INTRADAY_CUBE_SCHEMA,
+    INTRADAY_KEYS,
+    INTRADAY_PARTITIONS,
+    build_cube_of_files,
+    file_keys,
+    write_cube,
+)
 from pnlcube.session import read_if_present
-from pnlcube.sources.results import ingest_intraday
 
 _PART_SCHEMA = INTRADAY_CUBE_SCHEMA + ", batch string"
 _MANIFEST_SCHEMA = "file_path string, batch string"
@@ -89,6 +96,21 @@ def write_partial(built_cube: DataFrame, quarantine: DataFrame, cube_dir: str, b
     quarantine.write.mode("overwrite").parquet(f"{cube_dir}/quarantine/batch={batch}")
 
 
+def build_batch(spark: SparkSession, cube_dir: str, rows: DataFrame, files: DataFrame, calendar_raw: DataFrame, batch: str) -> DataFrame:
+    """Write the partial cube and quarantine of those ``rows`` that ``files`` (distinct ``file_path``) names.
+
+    Returns the files, as stored, for ``commit``.
+    """
+    pending = f"{cube_dir}/pending/batch={batch}"
+    # A list of files is short in bytes, but their names take time to parse: every core gets some.
+    spread = files.repartition(spark.sparkContext.defaultParallelism)
+    file_keys(spread, calendar_raw).write.mode("overwrite").parquet(pending)
+    stored = spark.read.schema(FILE_KEYS_SCHEMA).parquet(pending)
+    built = build_cube_of_files(rows, stored)
+    write_partial(built.cube, built.quarantine, cube_dir, batch)
+    return stored
+
+
 def commit(files: DataFrame, cube_dir: str, batch: str) -> None:
     """Record the batch's file paths, then commit by one file; until that is there the batch is ignored."""
     files.select("file_path").distinct().write.mode("overwrite").parquet(f"{cube_dir}/manifest/batch={batch}")
@@ -108,14 +130,9 @@ def upsert_batch(spark: SparkSession, cube_dir: str, batch_rows: DataFrame, cale
     batch = batch or uuid.uuid4().hex
     if is_committed(spark, cube_dir, batch):
         return batch
-    pending = f"{cube_dir}/pending/batch={batch}"
     done = merged_files(spark, cube_dir).select("file_path")
-    batch_rows.select("file_path").distinct().join(done, "file_path", "left_anti").write.mode("overwrite").parquet(pending)
-    new_files = spark.read.schema("file_path string").parquet(pending)
-    ing = ingest_intraday(batch_rows.join(new_files, "file_path", "left_semi"))
-    built = build_intraday_cube(ing.rows, ing.quarantine, calendar_raw)
-    write_partial(built.cube, built.quarantine, cube_dir, batch)
-    commit(new_files, cube_dir, batch)
+    new_files = batch_rows.select("file_path").distinct().join(done, "file_path", "left_anti")
+    commit(build_batch(spark, cube_dir, batch_rows, new_files, calendar_raw, batch), cube_dir, batch)
     return batch
 
 

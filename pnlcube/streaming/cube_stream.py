@@ -15,9 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pnlcube.operators.cube import build_intraday_cube
-from pnlcube.sources.results import ingest_intraday
-from pnlcube.streaming.cube_log import commit, is_committed, read_cube_log, write_partial
+from pnlcube.streaming.cube_log import build_batch, commit, is_committed, read_cube_log
 
 
 def start_cube_stream(
@@ -38,12 +36,11 @@ def start_cube_stream(
     )
 
     def merge(batch_df: DataFrame, batch_id: int) -> None:
-        if is_committed(batch_df.sparkSession, cube_dir, str(batch_id)):
+        session = batch_df.sparkSession
+        if is_committed(session, cube_dir, str(batch_id)):
             return
-        ing = ingest_intraday(batch_df)
-        built = build_intraday_cube(ing.rows, ing.quarantine, calendar_raw)
-        write_partial(built.cube, built.quarantine, cube_dir, str(batch_id))
-        commit(batch_df, cube_dir, str(batch_id))
+        files = batch_df.select("file_path").distinct()
+        commit(build_batch(session, cube_dir, batch_df, files, calendar_raw, str(batch_id)), cube_dir, str(batch_id))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

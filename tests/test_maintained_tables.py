@@ -8,6 +8,7 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
+from pnlcube.operators.cube import FILE_KEYS_SCHEMA, build_cube_of_files, build_intraday_cube, file_keys
 from pnlcube.plans.current_results import current_rows, merge_delivery
 from pnlcube.plans.drawdown_risk import depth_at, depths
 from pnlcube.sources.results import ingest_intraday
@@ -77,6 +78,20 @@ def test_compactions_at_any_point_keep_the_cube(spark, monkeypatch):
     assert cube(spark, folder) == expected == {(r.day, r.sl): r.points for r in folded.where("pl_basis = 'Total.PNL'").collect()}
 
 
+def test_names_parsed_once_per_file_give_the_same_cube_and_quarantine(spark):
+    calendar = spark.createDataFrame([("01-01-2024", 3.0), ("02-01-2024", 1.0), ("02-01-2024", 2.0)], "Date string, IDXA double")
+    rows = results(spark, (1, 1, ["1", "1", None], 1.5), (1, 2, ["1"], 2.0), (2, 1, ["1", "2"], 3.0), (3, 1, ["1"], 4.0))
+    rows = rows.union(results(spark, (1, 3, ["1", "1"], 5.0)).withColumn("file_path", F.lit("IDXA/IDXA 2024-13-01 S1 No-1.parquet")))
+    ing = ingest_intraday(rows)
+    expected = build_intraday_cube(ing.rows, ing.quarantine, calendar)
+    keys = file_keys(rows.select("file_path").distinct(), calendar)
+    assert keys.count() == 5
+    built = build_cube_of_files(rows, spark.createDataFrame(keys.collect(), FILE_KEYS_SCHEMA))
+    for got, want in zip(built, expected, strict=True):
+        assert got.columns == want.columns
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())) != []
+
+
 def test_the_depth_covers_the_stated_share_of_random_histories():
     rng = random.Random(3)
     for days in (1, 2, 30, 400):
