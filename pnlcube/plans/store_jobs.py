@@ -21,6 +21,7 @@ from pnlcube.functions.columns import exact_sum, label_sort_key, label_text, nan
 from pnlcube.functions.names import store_keys
 from pnlcube.operators import matrix as M
 from pnlcube.operators.cube import dimension_table
+from pnlcube.operators.partitioned import write_partitioned
 from pnlcube.plans.cube_reports import write_report
 from pnlcube.session import new_output_dir, read_table
 from pnlcube.sources.files import list_files, read_store_files, relative_path
@@ -73,9 +74,7 @@ def store_migrate(spark: SparkSession, root: str, out_dir: str | None = None) ->
     out_dir = out_dir or new_output_dir(spark, "store_migrate")
     rows = _rows_with_keys(read_table(spark, root, "cube_store"))
     valid = rows.where(F.col("layout") != "Invalid")
-    valid.select(*ROW_COLUMNS).hint("rebalance", *MIGRATED_PARTITIONS).write.mode("errorifexists").partitionBy(
-        *MIGRATED_PARTITIONS
-    ).parquet(f"{out_dir}/table")
+    write_partitioned(valid.select(*ROW_COLUMNS), f"{out_dir}/table", MIGRATED_PARTITIONS)
     rows.where(F.col("layout") == "Invalid").select("file_path", F.lit("invalid store file name").alias("reason")).write.mode(
         "errorifexists"
     ).parquet(f"{out_dir}/quarantine")
