@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pnlcube.llm.components import components
-from pnlcube.llm.text import Texts, documents_table, id_and_text, in_batches, mix, shingles, sliced, stored, stored_result
+from pnlcube.llm.text import Texts, documents_table, id_and_text, in_batches, mix, of_documents, shingles, sliced, stored, stored_result
 
 WORDS = 5
 PERCENT = 75
@@ -117,7 +117,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, p
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
     likely = stored(in_batches(pairs.select("a", "b", "sketch_a", "sketch_b"), _similar_sketches(percent), PAIRS), "likely")
     ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.join(ids, "doc_id", "left_semi"), "compared")
+    texts = stored(of_documents(docs, ids), "compared")
     for side in ("a", "b"):
         likely = likely.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     ordered = likely.select("a", "b", "text_a", "text_b").sortWithinPartitions("b")
@@ -218,7 +218,7 @@ def _across_long(placed: DataFrame, docs: DataFrame, words: int, percent: int) -
     task as a product of matrices, so pairs that aren't alike are never rows.
     """
     ids = placed.select("doc_id").distinct()
-    wide = stored(in_batches(docs.join(ids, "doc_id", "left_semi"), _wide_sketches(words), WIDE), "wide-sketches")
+    wide = stored(in_batches(of_documents(docs, ids), _wide_sketches(words), WIDE), "wide-sketches")
     blocks = F.ceil(F.col("docs") / BLOCK_DOCS).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     dealt = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).join(wide, "doc_id")

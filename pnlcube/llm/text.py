@@ -23,6 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pnlcube.session import new_output_dir
 
 SLICE_BYTES = 1 << 21
+# Bits of the table by which ``of_documents`` leaves texts out before they are shuffled, 64 in a row.
+FILTER_BITS = 1 << 24
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
@@ -74,6 +76,25 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame], name: str
     return out
 
 
+def likely_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few others; no text is shuffled.
+
+    Each id sets one bit by its hash. All tasks get the words that have bits
+    set, at most ``FILTER_BITS / 64`` rows however many ids there are.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    bits = ids.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    found = docs.withColumn("_at", word).join(F.broadcast(bits), F.col("_at") == F.col("_word"))
+    return found.where(F.bit_get("_bits", bit) == 1).select(docs.columns)
+
+
+def of_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, which are all different; hardly any other text is shuffled."""
+    # Spark would move a semi-join before the filter, where every text still is.
+    return likely_of(docs, ids).join(ids, "doc_id")
+
+
 def in_batches(df: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:
     """``df.mapInArrow(task)`` with its result's columns given as an Arrow schema."""
     return df.mapInArrow(task, from_arrow_schema(schema))

@@ -21,6 +21,7 @@ from pnlcube.llm.pseudonyms import permuted_number, pseudonymised
 from pnlcube.llm.quality import text_quality
 from pnlcube.llm.range_coder import decode_blocks, encode_blocks
 from pnlcube.llm.repeated_passages import _anchors, _unpacked, suffix_array, without_repeats
+from pnlcube.llm.text import likely_of, of_documents
 from pnlcube.llm.token_counts import token_counts
 from pnlcube.llm.token_files import read_segment, read_token_files, write_segment, write_token_files
 from pnlcube.llm.tokens import BYTE_LEVEL, WORD_LEVEL, tokenizer_file
@@ -177,6 +178,18 @@ def test_only_the_result_stays_stored(spark, docs):
     assert len(set(folder.glob("*")) - before) == 1
 
 
+def test_texts_of_other_documents_leave_before_the_shuffle(spark, capsys):
+    docs = spark.range(4000).selectExpr("id % 3900 - 50 AS doc_id", "concat('text ', id) AS text")
+    ids = spark.range(0, 5000, 100).toDF("doc_id")
+    found = of_documents(docs, ids)
+    assert sorted(found.collect()) == sorted(docs.where("doc_id >= 0 and doc_id % 100 = 0").collect())
+    assert found.count() <= likely_of(docs, ids).count() < found.count() + 40
+    found.explain("extended")
+    plan = capsys.readouterr().out.split("Optimized Logical Plan")[1].split("Physical Plan")[0]
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert ["_word" in line for line in joins] == [False, True], plan
+
+
 def test_short_texts_inside_longer_copies_are_linked(spark):
     texts = []
     for _ in range(150):  # 31 shingles in 41: the longer text's sketch lacks some values of the shorter one
