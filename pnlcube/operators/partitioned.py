@@ -1,4 +1,4 @@
-"""Write tables partitioned into very many small folders.
+"""Write and read tables partitioned into very many small folders.
 
 On a file system that is mounted as a local folder, Spark's Parquet writer
 starts a process to set permissions for every folder and file that it makes.
@@ -13,6 +13,7 @@ import os
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 
 # Characters that stand in a folder's name as % and two hexadecimal digits.
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+# Folders of the first key that are read as one table.
+FOLDERS_PER_READ = 100
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -105,3 +108,17 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str]) -> None:
     ordered = df.select(*others, *texts).hint("rebalance", *keys).sortWithinPartitions(*keys)
     ordered.mapInArrow(_write(local, keys), "rows long").agg(F.sum("rows")).collect()
     nothing.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table that ``write_partitioned`` stored below ``path``, with the types of ``schema``; filters on keys prune folders.
+
+    The time that Spark takes to tell the keys of a table's folders grows with
+    the square of their number, so the table is read in parts and these are joined end to end.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listed = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
+    folders = sorted(f"{path}/{f.getPath().getName()}" for f in listed if f.isDirectory() and "=" in f.getPath().getName())
+    parts = [folders[i : i + FOLDERS_PER_READ] for i in range(0, len(folders), FOLDERS_PER_READ)]
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reduce(DataFrame.unionAll, [reader.parquet(*p) for p in parts or [[path]]])

@@ -21,7 +21,7 @@ from pnlcube.functions.columns import exact_sum, label_sort_key, label_text, nan
 from pnlcube.functions.names import store_keys
 from pnlcube.operators import matrix as M
 from pnlcube.operators.cube import dimension_table
-from pnlcube.operators.partitioned import write_partitioned
+from pnlcube.operators.partitioned import read_partitioned, write_partitioned
 from pnlcube.plans.cube_reports import write_report
 from pnlcube.session import new_output_dir, read_table
 from pnlcube.sources.files import list_files, read_store_files, relative_path
@@ -83,7 +83,7 @@ def store_migrate(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 def read_migrated(spark: SparkSession, path: str, selection: dict | None = None) -> DataFrame:
     """Read a migrated store; selections on key columns become partition filters (directory pruning)."""
-    df = spark.read.schema(MIGRATED_SCHEMA).parquet(path).select(*ROW_COLUMNS)
+    df = read_partitioned(spark, path, MIGRATED_SCHEMA).select(*ROW_COLUMNS)
     for name, values in (selection or {}).items():
         c = F.col(name) if name not in ("year", "dte") else F.col(name).cast("string")
         df = df.where(null_safe_in(c, list(values)))
